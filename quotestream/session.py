@@ -65,3 +65,15 @@ def work_dir(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, "quotestream", job, uuid.uuid4().hex)
     return path
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
+    jpath, fs = _fs(spark, path)
+    return bool(fs.exists(jpath))
