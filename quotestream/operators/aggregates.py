@@ -37,7 +37,7 @@ def tick_cast_rejects(ticks: DataFrame) -> DataFrame:
 
 def _exact_mean(c: str) -> Column:
     # Decimal sums are exact, so the mean does not depend on row order.
-    return F.sum(c).cast("double") / F.count(c)
+    return F.try_divide(F.sum(c).cast("double"), F.count(c))
 
 
 def _mean(df: DataFrame, c: str) -> Column:
