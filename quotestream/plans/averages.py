@@ -11,6 +11,12 @@ from quotestream.sources import tables
 # DuckDB reading of one decimal text column under the plain-decimal rule.
 _NUM = "CASE WHEN regexp_full_match({c}, '\\s*[+-]?[0-9]+(\\.[0-9]+)?\\s*') THEN CAST(trim({c}, ' \t\n\r\f') AS DOUBLE) END"
 
+TICK_RECORDS_SQL = """
+SELECT id, cryptocurrency_id, price, market_cap, market_cap_rank, total_volume, high_24h, low_24h,
+  price_change_percentage_24h, market_cap_change_percentage_24h, timestamp
+FROM price_ticks
+"""
+
 TICK_METRICS_SQL = f"""
 SELECT id, cryptocurrency_id,
   {_NUM.format(c='price')} AS price,
