@@ -138,3 +138,102 @@ def price_chart_view(spark: SparkSession, tables_dir: str, symbol: str = "BTC",
     return R.series_report(series).select(
         "hour_start", "label", "epoch_ms", "price", "market_cap", "axis", "tooltip"
     ).orderBy("hour_start")
+
+
+# Reference SQL (DuckDB) for the snapshot views, over the stored tables.
+
+SNAPSHOT_QUOTES_SQL = r"""
+SELECT snapshot_id,
+  CASE WHEN regexp_full_match(last_updated, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+         THEN try_strptime(last_updated, '%Y-%m-%dT%H:%M:%SZ')
+       WHEN regexp_full_match(last_updated, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(last_updated, '%Y-%m-%d %H:%M:%S') END AS snapshot_at,
+  CAST(i - 1 AS INT) AS pos,
+  c.name, c.symbol, c.price, c.market_cap, c.market_cap_rank, c.total_volume, c.high_24h, c.low_24h,
+  c.price_change_percentage_24h, c.market_cap_change_percentage_24h, c.last_updated
+FROM (SELECT snapshot_id, last_updated, unnest(coins) AS c, generate_subscripts(coins, 1) AS i
+      FROM dashboard_snapshots)
+WHERE c IS NOT NULL
+"""
+
+CURRENT_SNAPSHOT_SQL = f"""
+WITH q AS ({SNAPSHOT_QUOTES_SQL}),
+docs AS (SELECT snapshot_id,
+  CASE WHEN regexp_full_match(last_updated, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z')
+         THEN try_strptime(last_updated, '%Y-%m-%dT%H:%M:%SZ')
+       WHEN regexp_full_match(last_updated, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+         THEN try_strptime(last_updated, '%Y-%m-%d %H:%M:%S') END AS t
+  FROM dashboard_snapshots),
+cur AS (SELECT snapshot_id FROM docs ORDER BY t DESC NULLS LAST, snapshot_id DESC LIMIT 1)
+SELECT q.* FROM q WHERE snapshot_id IN (SELECT snapshot_id FROM cur)
+"""
+
+LATEST_UPDATE_SQL = r"""
+SELECT max(CASE WHEN regexp_full_match(last_updated, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+         THEN try_strptime(last_updated, '%Y-%m-%dT%H:%M:%SZ')
+       WHEN regexp_full_match(last_updated, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(last_updated, '%Y-%m-%d %H:%M:%S') END) AS last_updated
+FROM dashboard_snapshots
+"""
+
+SELECT_QUOTE_SQL = f"""
+SELECT snapshot_id, pos, symbol, matched FROM (
+  SELECT snapshot_id, pos, symbol, coalesce(symbol = 'BTC', false) AS matched,
+         row_number() OVER (PARTITION BY snapshot_id
+                            ORDER BY CASE WHEN symbol = 'BTC' THEN 0 ELSE 1 END, pos) AS rn
+  FROM ({SNAPSHOT_QUOTES_SQL}) q)
+WHERE rn = 1
+"""
+
+TOP_RANKED_SQL = f"""
+SELECT snapshot_id, CAST(place AS INT) AS place, pos, name, symbol, market_cap_rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY coalesce(market_cap_rank, 0), pos) AS place
+  FROM ({SNAPSHOT_QUOTES_SQL}) q)
+WHERE place <= 5
+"""
+
+SORT_QUOTES_SQL = f"""
+SELECT snapshot_id, pos,
+  CAST(row_number() OVER (PARTITION BY snapshot_id ORDER BY market_cap_rank ASC NULLS LAST, pos) AS INT) AS place
+FROM ({SNAPSHOT_QUOTES_SQL}) q
+"""
+
+PAGE_QUOTES_SQL = f"""
+SELECT snapshot_id, pos, CAST(place AS INT) AS row_in_page, CAST(ceil(n / 25.0) AS INT) AS page_count FROM (
+  SELECT snapshot_id, pos,
+    row_number() OVER (PARTITION BY snapshot_id ORDER BY market_cap_rank ASC NULLS LAST, pos) AS place,
+    count(*) OVER (PARTITION BY snapshot_id) AS n
+  FROM ({SNAPSHOT_QUOTES_SQL}) q)
+WHERE place <= 25
+"""
+
+SEARCH_ALL_SQL = f"SELECT snapshot_id, pos FROM ({SNAPSHOT_QUOTES_SQL}) q"
+
+LATEST_SNAPSHOT_SQL = """
+SELECT h.cryptocurrency_id, a.name, a.symbol,
+  CAST(h.price AS DOUBLE) AS price, CAST(h.market_cap AS DOUBLE) AS market_cap,
+  CAST(h.market_cap_rank AS DOUBLE) AS market_cap_rank, CAST(h.total_volume AS DOUBLE) AS total_volume,
+  CAST(h.high_24h AS DOUBLE) AS high_24h, CAST(h.low_24h AS DOUBLE) AS low_24h,
+  CAST(h.price_change_percentage_24h AS DOUBLE) AS price_change_percentage_24h,
+  CAST(h.market_cap_change_percentage_24h AS DOUBLE) AS market_cap_change_percentage_24h,
+  strftime(h.timestamp, '%Y-%m-%d %H:%M:%S') AS last_updated, h.id AS history_id
+FROM (SELECT *, row_number() OVER (PARTITION BY cryptocurrency_id ORDER BY timestamp DESC, id DESC) AS rn
+      FROM price_history) h
+JOIN cryptocurrencies a ON a.id = h.cryptocurrency_id
+WHERE h.rn = 1
+"""
+
+# Brute force: for every asset and hour, the latest qualifying row by a correlated lookup.
+HOURLY_SERIES_SQL = """
+WITH p AS (SELECT max(timestamp) AS as_of FROM price_history),
+hours AS (SELECT date_trunc('hour', as_of) - to_hours(23 - i) AS h, as_of FROM p, range(24) t(i)),
+ids AS (SELECT DISTINCT cryptocurrency_id FROM price_history)
+SELECT ids.cryptocurrency_id, CAST(hours.h AS TIMESTAMP) AS hour_start,
+  (SELECT CAST(x.price AS DOUBLE) FROM price_history x
+    WHERE x.cryptocurrency_id = ids.cryptocurrency_id AND x.timestamp < hours.h + INTERVAL 1 HOUR
+      AND x.timestamp <= hours.as_of ORDER BY x.timestamp DESC, x.id DESC LIMIT 1) AS price,
+  (SELECT CAST(x.market_cap AS DOUBLE) FROM price_history x
+    WHERE x.cryptocurrency_id = ids.cryptocurrency_id AND x.timestamp < hours.h + INTERVAL 1 HOUR
+      AND x.timestamp <= hours.as_of ORDER BY x.timestamp DESC, x.id DESC LIMIT 1) AS market_cap
+FROM ids, hours
+"""
