@@ -90,3 +90,121 @@ def daily_poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ingest health: polls by outcome and coins fetched, valid and rejected."""
     polls = _polls(spark, tables_dir)
     return I.daily_poll_summary(I.poll_counts(polls, normalized(polls)))
+
+
+# Reference SQL (DuckDB) for the ingest stages, over the stored tables.
+
+SCAN_RESPONSES_SQL = r"""
+SELECT poll_id, CAST(i - 1 AS INT) AS pos, CAST(e AS VARCHAR) AS coin
+FROM (SELECT poll_id, unnest(CAST(b AS JSON[])) AS e, generate_subscripts(CAST(b AS JSON[]), 1) AS i
+      FROM (SELECT poll_id, CAST(body AS JSON) AS b FROM coin_polls
+            WHERE http_status BETWEEN 200 AND 299 AND json_valid(body))
+      WHERE json_type(b) = 'ARRAY')
+"""
+
+_NUMBER_TEXT = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
+def _sql_number(field: str) -> str:
+    t = f"json_type(e, '$.{field}')"
+    s = f"(e->>'$.{field}')"
+    return (
+        f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST({s} AS DOUBLE) "
+        f"WHEN {t} = 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, '\\s*') THEN 0.0 "
+        f"WHEN regexp_full_match({s}, '{_NUMBER_TEXT}') THEN CAST(trim({s}) AS DOUBLE) END "
+        f"WHEN {t} = 'NULL' THEN 0.0 END"
+    )
+
+
+_ISO = r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:?\d{2})?)?"
+
+NORMALIZE_QUOTES_SQL = f"""
+SELECT poll_id, pos,
+  CASE WHEN json_type(e, '$.id') IS NOT NULL AND json_type(e, '$.id') <> 'NULL'
+       THEN CASE WHEN json_type(e, '$.id') = 'VARCHAR' THEN e->>'$.id' ELSE CAST(e->'$.id' AS VARCHAR) END END AS coin_id,
+  CASE WHEN json_type(e, '$.name') IS NOT NULL AND json_type(e, '$.name') <> 'NULL'
+       THEN CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN e->>'$.name' ELSE CAST(e->'$.name' AS VARCHAR) END END AS name,
+  CASE WHEN json_type(e, '$.symbol') = 'VARCHAR' THEN upper(e->>'$.symbol') END AS symbol,
+  {_sql_number('current_price')} AS price,
+  {_sql_number('market_cap')} AS market_cap,
+  {_sql_number('market_cap_rank')} AS market_cap_rank,
+  {_sql_number('total_volume')} AS total_volume,
+  {_sql_number('high_24h')} AS high_24h,
+  {_sql_number('low_24h')} AS low_24h,
+  {_sql_number('price_change_percentage_24h')} AS price_change_percentage_24h,
+  {_sql_number('market_cap_change_percentage_24h')} AS market_cap_change_percentage_24h,
+  strftime(CAST(t AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') AS last_updated,
+  coalesce((json_type(e, '$.symbol') IS NOT NULL AND json_type(e, '$.symbol') NOT IN ('VARCHAR', 'NULL'))
+    OR (json_type(e, '$.last_updated') IS NOT NULL AND json_type(e, '$.last_updated') <> 'NULL'
+        AND NOT (json_type(e, '$.last_updated') = 'VARCHAR' AND e->>'$.last_updated' = '')
+        AND t IS NULL), false) AS parse_error
+FROM (SELECT poll_id, pos, CAST(coin AS JSON) AS e,
+        CASE WHEN json_type(CAST(coin AS JSON), '$.last_updated') = 'VARCHAR'
+              AND regexp_full_match(CAST(coin AS JSON)->>'$.last_updated', '{_ISO}')
+             THEN TRY_CAST(CAST(coin AS JSON)->>'$.last_updated' AS TIMESTAMPTZ) END AS t
+      FROM ({SCAN_RESPONSES_SQL}) s)
+"""
+
+_VALID = """NOT parse_error AND name IS NOT NULL AND symbol IS NOT NULL AND price IS NOT NULL
+  AND market_cap IS NOT NULL AND market_cap_rank IS NOT NULL AND total_volume IS NOT NULL
+  AND high_24h IS NOT NULL AND low_24h IS NOT NULL AND last_updated IS NOT NULL
+  AND name <> '' AND symbol <> ''"""
+
+VALIDATE_QUOTES_SQL = f"""
+SELECT poll_id, pos, coin_id, name, symbol, price, market_cap, market_cap_rank, total_volume, high_24h,
+  low_24h, price_change_percentage_24h, market_cap_change_percentage_24h, last_updated
+FROM ({NORMALIZE_QUOTES_SQL}) n WHERE {_VALID}
+"""
+
+REJECTED_QUOTES_SQL = f"""
+SELECT poll_id, pos, coin_id, market_cap_rank,
+  CASE WHEN parse_error THEN 'parse_error' ELSE 'missing_essential' END AS reason
+FROM ({NORMALIZE_QUOTES_SQL}) n WHERE NOT ({_VALID})
+"""
+
+POLL_POSITION_SQL = f"""
+SELECT poll_id, pos, CAST(row_number() OVER (PARTITION BY poll_id ORDER BY pos) AS INT) AS position
+FROM ({VALIDATE_QUOTES_SQL}) v
+"""
+
+QUOTES_AS_EVENTS_SQL = f"""
+SELECT poll_id, pos, symbol AS key,
+  CAST(row_number() OVER (PARTITION BY poll_id ORDER BY pos) AS INT) AS cryptocurrency_id,
+  price AS avg_price, market_cap AS avg_market_cap, market_cap_rank AS avg_market_cap_rank,
+  total_volume AS avg_total_volume, high_24h AS avg_high_24h, low_24h AS avg_low_24h,
+  CASE WHEN price_change_percentage_24h IS NULL OR isnan(price_change_percentage_24h) THEN 0.0
+       ELSE price_change_percentage_24h END AS avg_price_change_pct,
+  CASE WHEN market_cap_change_percentage_24h IS NULL OR isnan(market_cap_change_percentage_24h) THEN 0.0
+       ELSE market_cap_change_percentage_24h END AS avg_market_cap_change_pct
+FROM ({VALIDATE_QUOTES_SQL}) v
+"""
+
+TOP_BY_MARKET_CAP_SQL = f"""
+SELECT poll_id, pos, market_cap, CAST(place AS INT) AS place FROM (
+  SELECT poll_id, pos, market_cap,
+         row_number() OVER (PARTITION BY poll_id ORDER BY market_cap DESC, pos) AS place
+  FROM ({VALIDATE_QUOTES_SQL}) v)
+WHERE place <= 250
+"""
+
+POLL_COUNTS_SQL = f"""
+SELECT p.poll_id, CAST(coalesce(c.fetched, 0) AS INT) AS fetched, CAST(coalesce(c.valid, 0) AS INT) AS valid,
+  CAST(coalesce(c.fetched, 0) - coalesce(c.valid, 0) AS INT) AS rejected,
+  CASE WHEN p.http_status IS NULL OR p.http_status NOT BETWEEN 200 AND 299 OR p.body IS NULL OR p.body = ''
+         THEN 'fetch failed'
+       WHEN coalesce(c.valid, 0) = 0 THEN 'no valid data' ELSE 'ok' END AS status
+FROM coin_polls p
+LEFT JOIN (SELECT poll_id, count(*) AS fetched, count(*) FILTER (WHERE {_VALID}) AS valid
+           FROM ({NORMALIZE_QUOTES_SQL}) n GROUP BY poll_id) c ON c.poll_id = p.poll_id
+"""
+
+DAILY_POLL_SUMMARY_SQL = f"""
+SELECT CAST(p.requested_at AS DATE) AS day, count(*) AS polls,
+  count(*) FILTER (WHERE status = 'ok') AS ok,
+  count(*) FILTER (WHERE status = 'no valid data') AS no_valid,
+  count(*) FILTER (WHERE status = 'fetch failed') AS failed,
+  CAST(sum(fetched) AS BIGINT) AS fetched, CAST(sum(valid) AS BIGINT) AS valid,
+  CAST(sum(rejected) AS BIGINT) AS rejected
+FROM ({POLL_COUNTS_SQL}) c JOIN coin_polls p USING (poll_id)
+GROUP BY 1
+"""
