@@ -2,40 +2,79 @@
 
 Three rounding rules appear in the reports:
 
-* report style (:func:`fixed_half_even`): ties to even on the exact binary
-  value, as Python's format does (0.125 -> 0.12, 1.005 -> 1.00);
-* fixed-point style (:func:`fixed_half_up_binary`): half away from zero on the
-  exact binary value, as a browser's ``toFixed`` does (0.125 -> 0.13);
+* report style: ties to even on the exact binary value, as Python's format
+  does (0.125 -> 0.12, 1.005 -> 1.00);
+* fixed-point style: half away from zero on the exact binary value, as a
+  browser's ``toFixed`` does (0.125 -> 0.13);
+
+  both through :func:`with_exact_rounding` and :func:`fixed_text`;
 * display style (:func:`grouped`): half away from zero on the shortest decimal
   spelling of the double (1.005 -> 1.01).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fixed_half_even(x: Column, decimals: int, group: bool = True) -> Column:
-    """Fixed decimals, ties to even on the exact binary value."""
-    out = F.format_number(x, decimals)
-    return out if group else F.regexp_replace(out, ",", "")
+# Veltkamp splitting constant (2**27 + 1) for error-free products of doubles.
+_SPLIT = 134217729.0
+
+# Above this magnitude a double has no digits left to round at these scales.
+_EXACT_LIMIT = 1e15
 
 
-def fixed_half_up_binary(x: Column, decimals: int) -> Column:
-    """Fixed decimals without grouping, half away from zero on the exact binary value.
+def with_exact_rounding(df: DataFrame, specs: dict[str, tuple[str, int, bool]]) -> DataFrame:
+    """Add ``_r_<name>``: |y| * 10**decimals rounded to an integer on the exact binary value of y.
 
-    An exact binary tie at two decimals is a multiple of 1/8 (x*8 odd); only there
-    does the rule differ from round-to-nearest-even, so ties go through ``round``
-    (half up), and every other value through the exact formatter.
+    ``specs`` maps a name to (column holding y, decimals, ties_even). The product
+    |y|*P is split into p + err exactly (Dekker's algorithm), so the distance to
+    the half-way point has its true sign; only an exact binary tie uses the tie
+    rule (to even, or away from zero). The steps are separate projections so
+    each generated expression stays small.
     """
-    scale = float(2 ** 3) if decimals == 2 else None
-    if scale is not None:
-        tie = (F.abs(x * scale) % 2) == 1
-        src = F.when(tie, F.round(x, decimals)).otherwise(x)
-    else:
-        src = x
-    return F.regexp_replace(F.format_number(src, decimals), ",", "")
+    stage1, stage2, stage3 = {}, {}, {}
+    for name, (y, decimals, _) in specs.items():
+        a = F.abs(F.col(y))
+        stage1[f"_p_{name}"] = a * F.lit(float(10**decimals))
+        stage1[f"_c_{name}"] = a * F.lit(_SPLIT)
+    df = df.withColumns(stage1)
+    for name, (y, decimals, _) in specs.items():
+        a, c, p = F.abs(F.col(y)), F.col(f"_c_{name}"), F.col(f"_p_{name}")
+        hi = c - (c - a)
+        scale = F.lit(float(10**decimals))
+        stage2[f"_e_{name}"] = (a - hi) * scale - (p - hi * scale)
+        stage2[f"_k_{name}"] = F.when(F.abs(F.col(y)) < _EXACT_LIMIT, F.floor(p))
+    df = df.withColumns(stage2)
+    for name, (_, _, ties_even) in specs.items():
+        p, e, k = F.col(f"_p_{name}"), F.col(f"_e_{name}"), F.col(f"_k_{name}")
+        d = (p - k - F.lit(0.5)) + e
+        tie_up = (k % 2 == 1) if ties_even else F.lit(True)
+        up = F.when(d > 0, F.lit(True)).when(d < 0, F.lit(False)).otherwise(tie_up)
+        stage3[f"_r_{name}"] = k + F.when(up, F.lit(1)).otherwise(F.lit(0))
+    df = df.withColumns(stage3)
+    return df.drop(*[f"_{t}_{n}" for n in specs for t in ("p", "c", "e", "k")])
+
+
+def fixed_text(df_y: str, name: str, decimals: int, group: bool) -> Column:
+    """Text of a value rounded by :func:`with_exact_rounding` ('-' kept for negatives)."""
+    y = F.col(df_y)
+    r = F.col(f"_r_{name}")
+    unit = 10**decimals
+    whole = F.floor(r / F.lit(unit)) if decimals else r
+    text = F.format_number(whole.cast("decimal(38,0)"), 0) if group else whole.cast("string")
+    if decimals:
+        text = F.concat(text, F.lit("."), F.lpad((r % F.lit(unit)).cast("string"), decimals, "0"))
+    signed = F.concat(F.when(y < 0, F.lit("-")).otherwise(F.lit("")), text)
+    fallback = F.format_number(y, decimals)
+    if not group:
+        fallback = F.regexp_replace(fallback, ",", "")
+    return F.when(y.isNull() | F.isnan(y), F.lit(None)).when(r.isNotNull(), signed).otherwise(fallback)
+
+
+def drop_rounding(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(("_r_", "_y_", "_u_"))])
 
 
 def grouped(x: Column, decimals: int) -> Column:
@@ -78,15 +117,13 @@ def compact_dollars(x: Column, decimals: int, group_top: bool = True) -> Column:
     return F.when(x.isNotNull(), F.concat(sign, expr))
 
 
-def short_dollars(x: Column) -> Column:
-    """'$x.xxB/M/K' from 1e9, 1e6, 1e3 else '$x.xx', no grouping, no moving up."""
-    body = (
-        F.when(x >= 1e9, F.concat(fixed_half_up_binary(x / F.lit(1e9), 2), F.lit("B")))
-        .when(x >= 1e6, F.concat(fixed_half_up_binary(x / F.lit(1e6), 2), F.lit("M")))
-        .when(x >= 1e3, F.concat(fixed_half_up_binary(x / F.lit(1e3), 2), F.lit("K")))
-        .otherwise(fixed_half_up_binary(x, 2))
+def short_unit(x: Column) -> tuple[Column, Column]:
+    """(scaled value, unit) for short dollars: B, M or K from 1e9, 1e6, 1e3, else no unit."""
+    scaled = (
+        F.when(x >= 1e9, x / F.lit(1e9)).when(x >= 1e6, x / F.lit(1e6)).when(x >= 1e3, x / F.lit(1e3)).otherwise(x)
     )
-    return F.when(x.isNotNull(), F.concat(F.lit("$"), body))
+    unit = F.when(x >= 1e9, F.lit("B")).when(x >= 1e6, F.lit("M")).when(x >= 1e3, F.lit("K")).otherwise(F.lit(""))
+    return scaled, unit
 
 
 def direction(x: Column) -> Column:

@@ -95,7 +95,7 @@ def daily_poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) for the ingest stages, over the stored tables.
 
 SCAN_RESPONSES_SQL = r"""
-SELECT poll_id, CAST(i - 1 AS INT) AS pos, CAST(e AS VARCHAR) AS coin
+SELECT poll_id, CAST(i - 1 AS INT) AS pos, coalesce(CAST(e AS VARCHAR), 'null') AS coin
 FROM (SELECT poll_id, unnest(CAST(b AS JSON[])) AS e, generate_subscripts(CAST(b AS JSON[]), 1) AS i
       FROM (SELECT poll_id, CAST(body AS JSON) AS b FROM coin_polls
             WHERE http_status BETWEEN 200 AND 299 AND json_valid(body))
