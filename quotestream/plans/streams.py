@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quotestream import session
 from quotestream.operators import changelog as C
+from quotestream.plans import averages
 from quotestream.operators import reports as R
 from quotestream.plans.warehouse import export_history
 from quotestream.sources import tables
@@ -82,3 +83,53 @@ def ingest_polls_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     if history is None:
         return spark.createDataFrame([], "poll_id BIGINT, pos INT, id BIGINT").limit(0)
     return history
+
+
+# Reference SQL (DuckDB) for the per-file changelog, over the stored tables.
+
+_TYPED_TICKS = f"""(SELECT t.*, f.batch_id FROM ({averages.TICK_METRICS_SQL}) t
+  JOIN (SELECT file_name, CAST(row_number() OVER (ORDER BY landed_at, file_name) - 1 AS BIGINT) AS batch_id
+        FROM (SELECT file_name, min(landed_at) AS landed_at FROM price_ticks GROUP BY file_name)) f
+  USING (file_name))"""
+
+UPDATES_PER_FILE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY landed_at, file_name) - 1 AS BIGINT) AS batch_id, file_name,
+  CAST(n_assets AS BIGINT) AS n_assets, CAST(n_rows AS BIGINT) AS n_rows
+FROM (SELECT file_name, min(landed_at) AS landed_at,
+        count(DISTINCT cryptocurrency_id) + max(CASE WHEN cryptocurrency_id IS NULL THEN 1 ELSE 0 END) AS n_assets,
+        count(*) AS n_rows
+      FROM price_ticks GROUP BY file_name)
+"""
+
+# Brute force: every (batch, asset) of that batch against all rows of the asset up to it.
+AVERAGES_CHANGELOG_SQL = f"""
+SELECT k.batch_id, k.cryptocurrency_id,
+  avg(t.price) AS avg_price, avg(t.market_cap) AS avg_market_cap,
+  avg(t.market_cap_rank) AS avg_market_cap_rank, avg(t.total_volume) AS avg_total_volume,
+  avg(t.high_24h) AS avg_high_24h, avg(t.low_24h) AS avg_low_24h,
+  avg(t.price_change_percentage_24h) AS avg_price_change_pct,
+  avg(t.market_cap_change_percentage_24h) AS avg_market_cap_change_pct
+FROM (SELECT DISTINCT batch_id, cryptocurrency_id FROM {_TYPED_TICKS}) k
+JOIN {_TYPED_TICKS} t ON t.cryptocurrency_id IS NOT DISTINCT FROM k.cryptocurrency_id AND t.batch_id <= k.batch_id
+GROUP BY k.batch_id, k.cryptocurrency_id
+"""
+
+LATEST_PER_KEY_AVERAGES_SQL = f"""
+SELECT CAST(cryptocurrency_id AS VARCHAR) AS key,
+  CAST(json_object('cryptocurrency_id', cryptocurrency_id, 'avg_price', avg_price,
+    'avg_market_cap', avg_market_cap, 'avg_market_cap_rank', avg_market_cap_rank,
+    'avg_total_volume', avg_total_volume, 'avg_high_24h', avg_high_24h, 'avg_low_24h', avg_low_24h,
+    'avg_price_change_pct', avg_price_change_pct, 'avg_market_cap_change_pct', avg_market_cap_change_pct)
+    AS VARCHAR) AS value
+FROM ({averages.MEANS_BY_ASSET_FROM_TICKS_SQL}) a
+"""
+
+HISTORY_MEANS_AS_MESSAGES_SQL = f"""
+SELECT CAST(cryptocurrency_id AS VARCHAR) AS key,
+  CAST(json_object('cryptocurrency_id', cryptocurrency_id, 'avg_price', avg_price,
+    'avg_market_cap', avg_market_cap, 'avg_market_cap_rank', avg_market_cap_rank,
+    'avg_total_volume', avg_total_volume, 'avg_high_24h', avg_high_24h, 'avg_low_24h', avg_low_24h,
+    'avg_price_change_pct', avg_price_change_pct, 'avg_market_cap_change_pct', avg_market_cap_change_pct)
+    AS VARCHAR) AS value
+FROM ({averages.MEANS_BY_ASSET_FROM_HISTORY_SQL}) a
+"""

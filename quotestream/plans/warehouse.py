@@ -275,3 +275,41 @@ def ingest_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.price_history(spark, tables_dir),
         store,
     )
+
+
+# Reference SQL (DuckDB) for the history checks and export, over the stored tables.
+
+ORPHAN_HISTORY_ROWS_SQL = """
+SELECT h.* FROM price_history h
+WHERE h.cryptocurrency_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cryptocurrencies a WHERE a.id = h.cryptocurrency_id)
+"""
+
+ORPHAN_TICKS_SQL = """
+SELECT id, cryptocurrency_id, price, market_cap, market_cap_rank, total_volume, high_24h, low_24h,
+  price_change_percentage_24h, market_cap_change_percentage_24h, timestamp
+FROM price_ticks t
+WHERE t.cryptocurrency_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM cryptocurrencies a WHERE a.id = t.cryptocurrency_id)
+"""
+
+REPEATED_QUOTES_SQL = """
+SELECT h.id, h.cryptocurrency_id, h.timestamp, min(e.id) AS first_id
+FROM price_history h JOIN price_history e
+  ON e.id < h.id
+ AND e.cryptocurrency_id IS NOT DISTINCT FROM h.cryptocurrency_id AND e.price IS NOT DISTINCT FROM h.price
+ AND e.market_cap IS NOT DISTINCT FROM h.market_cap AND e.market_cap_rank IS NOT DISTINCT FROM h.market_cap_rank
+ AND e.total_volume IS NOT DISTINCT FROM h.total_volume AND e.high_24h IS NOT DISTINCT FROM h.high_24h
+ AND e.low_24h IS NOT DISTINCT FROM h.low_24h
+ AND e.price_change_percentage_24h IS NOT DISTINCT FROM h.price_change_percentage_24h
+ AND e.market_cap_change_percentage_24h IS NOT DISTINCT FROM h.market_cap_change_percentage_24h
+ AND e.timestamp IS NOT DISTINCT FROM h.timestamp
+GROUP BY h.id, h.cryptocurrency_id, h.timestamp
+"""
+
+EXTRACT_HISTORY_SQL = """
+SELECT id, cryptocurrency_id, CAST(price AS VARCHAR) AS price, market_cap, market_cap_rank, total_volume,
+  CAST(high_24h AS VARCHAR) AS high_24h, CAST(low_24h AS VARCHAR) AS low_24h,
+  CAST(price_change_percentage_24h AS VARCHAR) AS price_change_percentage_24h,
+  CAST(market_cap_change_percentage_24h AS VARCHAR) AS market_cap_change_percentage_24h,
+  strftime(timestamp, '%Y-%m-%d %H:%M:%S') AS timestamp
+FROM price_history
+"""
