@@ -23,6 +23,21 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_streaming(spark: SparkSession) -> SparkSession:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, changelog
+    checkpoints) unless the session already names a state store provider.
+    A query keeps the provider its checkpoint was started with."""
+    prepare(spark)
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    return spark
+
+
 def avro_format(spark: SparkSession) -> str:
     """The Avro data source name that this Spark installation understands."""
     global _avro_format
