@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotestream.functions import json as J
 from quotestream.functions.numbers import BLANK, FEED_NUMBER
+from quotestream.functions.rows import keep_where
 from quotestream.schemas import QUOTES_TOPIC
 
 # Quote number fields and the response field each one reads.
@@ -106,13 +107,14 @@ def is_valid(quotes: DataFrame) -> Column:
 
 
 def validate_quotes(quotes: DataFrame) -> DataFrame:
-    return quotes.where(is_valid(quotes)).drop("parse_error")
+    """The quotes whose essential fields are all present."""
+    return keep_where(quotes, is_valid(quotes)).drop("parse_error")
 
 
 def rejected_quotes(quotes: DataFrame) -> DataFrame:
     """The quotes validation refuses, with the reason."""
     reason = F.when(F.col("parse_error"), F.lit("parse_error")).otherwise(F.lit("missing_essential"))
-    return quotes.where(~is_valid(quotes)).select(
+    return keep_where(quotes, ~is_valid(quotes)).select(
         "poll_id", "pos", "coin_id", "market_cap_rank", reason.alias("reason")
     )
 
@@ -227,6 +229,16 @@ def top_by_market_cap(valid: DataFrame, n: int = 250) -> DataFrame:
     )
 
 
+def poll_meta(polls: DataFrame) -> DataFrame:
+    """The small per-poll columns the ingest needs after parsing (no bodies)."""
+    return polls.select(
+        "poll_id",
+        "requested_at",
+        "http_status",
+        (F.col("body").isNull() | (F.col("body") == "")).alias("body_missing"),
+    )
+
+
 def poll_counts(polls: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per poll: fetched elements, valid and rejected quotes and an outcome.
 
@@ -238,12 +250,7 @@ def poll_counts(polls: DataFrame, quotes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("fetched"),
         F.count_if(is_valid(quotes)).cast("int").alias("valid"),
     )
-    meta = polls.select(
-        "poll_id",
-        "requested_at",
-        "http_status",
-        (F.col("body").isNull() | (F.col("body") == "")).alias("body_missing"),
-    )
+    meta = polls if "body_missing" in polls.columns else poll_meta(polls)
     counts = meta.join(per_poll, "poll_id", "left").fillna(0, subset=["fetched", "valid"])
     failed = F.col("http_status").isNull() | ~F.col("http_status").between(200, 299) | F.col("body_missing")
     status = (

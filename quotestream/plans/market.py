@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream import session
 from quotestream.operators import market as V
+from quotestream.operators.numbering import global_row_number
 from quotestream.operators import reports as R
 from quotestream.sources import snapshots as S
 from quotestream.sources import tables
@@ -108,7 +109,7 @@ def market_table_from_history(spark: SparkSession, tables_dir: str) -> DataFrame
     """The market table built from stored history, also written as a snapshot document."""
     snap = latest_snapshot(spark, tables_dir)
     order = [F.col("market_cap_rank").asc_nulls_last(), F.col("cryptocurrency_id").asc()]
-    placed = snap.withColumn("place", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    placed = global_row_number(snap, order, "place").withColumn("place", F.col("place").cast("int"))
     out = session.work_dir(spark, "snapshot_document")
     write_snapshot_document(placed, out)
     report = R.market_report(placed.withColumnRenamed("cryptocurrency_id", "cid"), keys=("cid", "place"))

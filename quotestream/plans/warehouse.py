@@ -34,13 +34,13 @@ class IngestFrames:
     """
 
     def __init__(self, polls: DataFrame, assets: DataFrame, max_history_id: int):
-        self.polls = polls
+        self.polls = I.poll_meta(polls).checkpoint(eager=True)
         self.known_assets = assets
         self.max_history_id = max_history_id
         self.normalized = normalized(polls).checkpoint(eager=True)
         self.valid = I.validate_quotes(self.normalized)
         self.conformed = I.conform_history(self.valid)
-        self.decisions = W.commit_polls(polls, self.conformed)
+        self.decisions = W.commit_polls(self.polls, self.conformed)
         self.committed = W.committed_quotes(self.valid, self.decisions)
 
     @cached_property
@@ -249,9 +249,8 @@ def ingest_polls_into(spark: SparkSession, polls: DataFrame, dimension: DataFram
     if stored_before is not None:
         max_id = max(max_id, _max_id(stored_before))
 
-    polls = polls.checkpoint(eager=True)
     f = ingest_frames(polls, assets, max_id)
-    counts = I.poll_counts(polls, f.normalized)
+    counts = I.poll_counts(f.polls, f.normalized)
     poll_log = counts.join(f.decisions.select("poll_id", "outcome", "stored"), "poll_id", "left")
 
     I.rejected_quotes(f.normalized).write.mode("overwrite").parquet(store.path("quarantine", run))
