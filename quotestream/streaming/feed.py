@@ -37,7 +37,7 @@ FEED_COLUMNS = ("topic", "partition", "offset", "timestamp") + M.AVERAGE_FIELDS
 def message_stream(spark: SparkSession, folder: str, name_glob: str | None = None) -> DataFrame:
     """Topic records landed as Parquet files in ``folder`` (optionally only files matching
     ``name_glob``), read as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "3650d").option("recursiveFileLookup", "true")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)

@@ -29,7 +29,7 @@ POLL_SCHEMA = T.StructType(
 def poll_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
     """Polls landed as Parquet files in ``folder`` (optionally only files matching ``name_glob``)."""
-    reader = spark.readStream.schema(POLL_SCHEMA).option("maxFileAge", "3650d")
+    reader = spark.readStream.schema(POLL_SCHEMA).option("maxFileAge", "3650d").option("recursiveFileLookup", "true")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if files_per_batch:
