@@ -208,3 +208,44 @@ SELECT CAST(p.requested_at AS DATE) AS day, count(*) AS polls,
 FROM ({POLL_COUNTS_SQL}) c JOIN coin_polls p USING (poll_id)
 GROUP BY 1
 """
+
+
+def _sql_round(col: str, scale: int, to_type: str) -> str:
+    """Half away from zero on the shortest spelling of the double, then an overflow-checked cast."""
+    return f"TRY_CAST(round(TRY_CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,12)), {scale}) AS {to_type})"
+
+
+_CONFORMED = {
+    "price": _sql_round("price", 2, "DECIMAL(18,2)"),
+    "market_cap": _sql_round("market_cap", 0, "BIGINT"),
+    "market_cap_rank": _sql_round("market_cap_rank", 0, "INT"),
+    "total_volume": _sql_round("total_volume", 0, "BIGINT"),
+    "high_24h": _sql_round("high_24h", 2, "DECIMAL(18,2)"),
+    "low_24h": _sql_round("low_24h", 2, "DECIMAL(18,2)"),
+    "price_change_percentage_24h": _sql_round("price_change_percentage_24h", 5, "DECIMAL(10,5)"),
+    "market_cap_change_percentage_24h": _sql_round("market_cap_change_percentage_24h", 5, "DECIMAL(10,5)"),
+}
+
+_FAILS = {"name": "length(name) > 100", "symbol": "length(symbol) > 20"}
+_FAILS.update({c: f"(c_{c} IS NULL AND {c} IS NOT NULL)" for c in _CONFORMED})
+
+CONFORM_HISTORY_SQL = f"""
+SELECT poll_id, pos,
+  CASE WHEN NOT ({_FAILS['name']}) THEN name END AS name,
+  CASE WHEN NOT ({_FAILS['symbol']}) THEN symbol END AS symbol,
+  {', '.join(f"c_{c} AS {c}" for c in _CONFORMED)},
+  CAST(last_updated AS TIMESTAMP) AS timestamp,
+  CASE {' '.join(f"WHEN {cond} THEN '{c}'" for c, cond in _FAILS.items())} END AS violation,
+  NOT ({' OR '.join(_FAILS.values())}) AS ok
+FROM (SELECT *, {', '.join(f"{expr} AS c_{c}" for c, expr in _CONFORMED.items())}
+      FROM ({VALIDATE_QUOTES_SQL}) v) x
+"""
+
+PUBLISH_QUOTES_SQL = f"""
+SELECT poll_id, pos, 'crypto_events' AS topic, key,
+  CAST(json_object('cryptocurrency_id', cryptocurrency_id, 'avg_price', avg_price, 'avg_market_cap', avg_market_cap,
+    'avg_market_cap_rank', avg_market_cap_rank, 'avg_total_volume', avg_total_volume, 'avg_high_24h', avg_high_24h,
+    'avg_low_24h', avg_low_24h, 'avg_price_change_pct', avg_price_change_pct,
+    'avg_market_cap_change_pct', avg_market_cap_change_pct) AS VARCHAR) AS value
+FROM ({QUOTES_AS_EVENTS_SQL}) e
+"""

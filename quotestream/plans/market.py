@@ -238,3 +238,84 @@ SELECT ids.cryptocurrency_id, CAST(hours.h AS TIMESTAMP) AS hour_start,
       AND x.timestamp <= hours.as_of ORDER BY x.timestamp DESC, x.id DESC LIMIT 1) AS market_cap
 FROM ids, hours
 """
+
+
+def _shortest_decimal(x: str) -> str:
+    """The shortest decimal spelling of a double, as an exact decimal."""
+    return f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,18))"
+
+
+def _sql_dollars(x: str, decimals: str) -> str:
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {x} < 0 THEN '-$' ELSE '$' END) || "
+        f"CASE WHEN {decimals} = 6 THEN format('{{:,.6f}}', round({_shortest_decimal(f'abs({x})')}, 6)) "
+        f"ELSE format('{{:,.2f}}', round({_shortest_decimal(f'abs({x})')}, 2)) END END"
+    )
+
+
+def _sql_compact(x: str, decimals: int) -> str:
+    units = [(1, ""), (1e3, "K"), (1e6, "M"), (1e9, "B"), (1e12, "T")]
+    cases = []
+    for u, s in units:
+        r = f"round({_shortest_decimal(f'(abs({x}) / {u})')}, {decimals})"
+        fmt = "{:,." + str(decimals) + "f}" if s == "T" else "{:." + str(decimals) + "f}"
+        body = f"format('{fmt}', {r}) || '{s}'"
+        cases.append(body if s == "T" else f"WHEN {r} < 1000 THEN {body}")
+    return (
+        f"CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {x} < 0 THEN '-$' ELSE '$' END) || "
+        f"CASE {' '.join(cases[:-1])} ELSE {cases[-1]} END END"
+    )
+
+
+def _sql_change(x: str) -> str:
+    exact = f"CAST(CAST(round(CAST(printf('%.25f', abs({x})) AS DECIMAL(38,25)), 2) AS DECIMAL(38,2)) AS VARCHAR)"
+    return f"CASE WHEN {x} IS NULL THEN NULL ELSE (CASE WHEN {x} >= 0 THEN '+' ELSE '-' END) || {exact} || '%' END"
+
+
+def _sql_market_columns() -> str:
+    return f"""
+  CASE WHEN market_cap_rank = trunc(market_cap_rank) THEN CAST(CAST(market_cap_rank AS BIGINT) AS VARCHAR)
+       ELSE CAST(market_cap_rank AS VARCHAR) END AS rank,
+  name || ' (' || symbol || ')' AS label,
+  {_sql_dollars('price', 'CASE WHEN price < 1 THEN 6 ELSE 2 END')} AS price,
+  {_sql_change('price_change_percentage_24h')} AS change,
+  CASE WHEN price_change_percentage_24h >= 0 THEN 'up' WHEN price_change_percentage_24h < 0 THEN 'down' END AS direction,
+  {_sql_compact('market_cap', 2)} AS market_cap,
+  {_sql_compact('total_volume', 2)} AS volume,
+  {_sql_dollars('high_24h', 'CASE WHEN high_24h < 1 THEN 6 ELSE 2 END')} AS high,
+  {_sql_dollars('low_24h', 'CASE WHEN low_24h < 1 THEN 6 ELSE 2 END')} AS low"""
+
+
+MARKET_REPORT_SQL = f"SELECT snapshot_id, pos, {_sql_market_columns()} FROM ({SNAPSHOT_QUOTES_SQL}) q"
+
+MARKET_TABLE_VIEW_SQL = f"""
+SELECT CAST(place AS INT) AS row_in_page, CAST(ceil(n / 25.0) AS INT) AS page_count, {_sql_market_columns()}
+FROM (SELECT *, row_number() OVER (ORDER BY market_cap_rank ASC NULLS LAST, pos) AS place, count(*) OVER () AS n
+      FROM ({CURRENT_SNAPSHOT_SQL}) c) q
+WHERE place <= 25
+"""
+
+MARKET_TABLE_FROM_HISTORY_SQL = f"""
+SELECT cryptocurrency_id, CAST(row_number() OVER (ORDER BY market_cap_rank ASC NULLS LAST, cryptocurrency_id) AS INT) AS place,
+  {_sql_market_columns()}
+FROM ({LATEST_SNAPSHOT_SQL}) s
+"""
+
+_SERIES_COLUMNS = f"""
+  CAST(hour(hour_start) AS VARCHAR) || ':00' AS label,
+  epoch_ms(hour_start) AS epoch_ms,
+  {_sql_compact('price', 0)} AS axis,
+  CASE WHEN price IS NULL THEN NULL ELSE (CASE WHEN price < 0 THEN '-$' ELSE '$' END)
+       || format('{{:,.2f}}', round({_shortest_decimal('abs(price)')}, 2)) END AS tooltip"""
+
+SERIES_REPORT_SQL = f"SELECT cryptocurrency_id, hour_start, {_SERIES_COLUMNS} FROM ({HOURLY_SERIES_SQL}) s"
+
+PRICE_CHART_VIEW_SQL = f"""
+WITH pick AS ({SELECT_QUOTE_SQL.replace(SNAPSHOT_QUOTES_SQL, CURRENT_SNAPSHOT_SQL)}),
+asset AS (SELECT id FROM cryptocurrencies WHERE symbol IN (SELECT symbol FROM pick))
+SELECT hour_start, {_SERIES_COLUMNS.split(',', 2)[0]}, epoch_ms(hour_start) AS epoch_ms, price, market_cap,
+  {_sql_compact('price', 0)} AS axis,
+  CASE WHEN price IS NULL THEN NULL ELSE (CASE WHEN price < 0 THEN '-$' ELSE '$' END)
+       || format('{{:,.2f}}', round({_shortest_decimal('abs(price)')}, 2)) END AS tooltip
+FROM ({HOURLY_SERIES_SQL}) s WHERE cryptocurrency_id IN (SELECT id FROM asset)
+"""

@@ -20,6 +20,7 @@ from quotestream import session
 from quotestream.functions.numbers import decimal_text
 from quotestream.operators import ingest as I
 from quotestream.operators import warehouse as W
+from quotestream.plans import ingest as ingest_sql
 from quotestream.plans.ingest import normalized
 from quotestream.schemas import HISTORY_COLUMNS, QUOTES_TOPIC, TICK_SCHEMA
 from quotestream.sources import tables
@@ -312,3 +313,12 @@ SELECT id, cryptocurrency_id, CAST(price AS VARCHAR) AS price, market_cap, marke
   strftime(timestamp, '%Y-%m-%d %H:%M:%S') AS timestamp
 FROM price_history
 """
+
+COMMIT_POLLS_SQL = f"""
+SELECT p.poll_id,
+  CASE WHEN coalesce(c.valid, 0) = 0 THEN 'skipped' WHEN c.bad > 0 THEN 'aborted' ELSE 'committed' END AS outcome,
+  CAST(CASE WHEN coalesce(c.valid, 0) > 0 AND c.bad = 0 THEN c.valid ELSE 0 END AS INT) AS stored
+FROM coin_polls p
+LEFT JOIN (SELECT poll_id, count(*) AS valid, count(*) FILTER (WHERE NOT ok) AS bad
+           FROM ({ingest_sql.CONFORM_HISTORY_SQL}) x GROUP BY poll_id) c USING (poll_id)
+"""

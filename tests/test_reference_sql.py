@@ -46,6 +46,18 @@ CASES = [
     (warehouse.orphan_ticks, warehouse.ORPHAN_TICKS_SQL),
     (warehouse.repeated_quotes, warehouse.REPEATED_QUOTES_SQL),
     (warehouse.extract_history, warehouse.EXTRACT_HISTORY_SQL),
+    (warehouse.commit_polls, warehouse.COMMIT_POLLS_SQL),
+    (ingest.conform_history, ingest.CONFORM_HISTORY_SQL),
+    (ingest.publish_quotes, ingest.PUBLISH_QUOTES_SQL),
+    (messages.relay_events, messages.RELAY_EVENTS_SQL),
+    (messages.encode_averages, messages.ENCODE_AVERAGES_SQL),
+    (market.market_report, market.MARKET_REPORT_SQL),
+    (market.market_table_view, market.MARKET_TABLE_VIEW_SQL),
+    (market.market_table_from_history, market.MARKET_TABLE_FROM_HISTORY_SQL),
+    (market.series_report, market.SERIES_REPORT_SQL),
+    (market.price_chart_view, market.PRICE_CHART_VIEW_SQL),
+    (streams.latest_events, messages.LATEST_EVENTS_SQL),
+    (streams.history_averages_to_topic, streams.HISTORY_MEANS_AS_MESSAGES_SQL),
 ]
 
 
