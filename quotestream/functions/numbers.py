@@ -22,6 +22,16 @@ def plain_decimal_to_double(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_DECIMAL), F.trim(text).try_cast("double"))
 
 
+# Exact type for decimal text and decimal columns inside sums: 20 integer and
+# 18 fractional digits.
+EXACT_DECIMAL = "decimal(38,18)"
+
+
+def plain_decimal_to_exact(text: Column) -> Column:
+    """The exact decimal a plain decimal text spells, else null."""
+    return F.when(text.rlike(PLAIN_DECIMAL), F.trim(text).try_cast(EXACT_DECIMAL))
+
+
 def is_unreadable_decimal(text: Column) -> Column:
     """True for non-null text that is not a plain decimal."""
     return text.isNotNull() & ~text.rlike(PLAIN_DECIMAL)

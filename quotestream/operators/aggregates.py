@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotestream.functions.numbers import is_unreadable_decimal, plain_decimal_to_double
+from quotestream.functions.numbers import (
+    EXACT_DECIMAL,
+    is_unreadable_decimal,
+    plain_decimal_to_double,
+    plain_decimal_to_exact,
+)
 from quotestream.schemas import DECIMAL_TEXT_COLUMNS, MEAN_OF, METRIC_COLUMNS, TICK_COLUMNS
 
 
@@ -20,6 +25,11 @@ def cast_tick_metrics(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({c: plain_decimal_to_double(F.col(c)) for c in DECIMAL_TEXT_COLUMNS})
 
 
+def exact_tick_metrics(ticks: DataFrame) -> DataFrame:
+    """Read the five decimal text columns of ticks as exact decimals, for sums and means."""
+    return ticks.withColumns({c: plain_decimal_to_exact(F.col(c)) for c in DECIMAL_TEXT_COLUMNS})
+
+
 def tick_cast_rejects(ticks: DataFrame) -> DataFrame:
     """One row per tick and decimal column whose non-null text is not a number."""
     entries = F.array(
@@ -35,16 +45,30 @@ def tick_cast_rejects(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _exact_mean(c: str) -> Column:
-    # Decimal sums are exact, so the mean does not depend on row order.
-    return F.try_divide(F.sum(c).cast("double"), F.count(c))
+def exact_sum(df: DataFrame, c: str) -> Column:
+    """A sum that does not depend on row order: decimals and integers are summed exactly."""
+    dtype = dict(df.dtypes)[c]
+    if dtype.startswith("decimal"):
+        return F.sum(F.col(c).cast(EXACT_DECIMAL))
+    if dtype in ("bigint", "int", "smallint", "tinyint"):
+        return F.sum(F.col(c).cast("decimal(38,0)"))
+    return F.sum(F.col(c))
 
 
-def _mean(df: DataFrame, c: str) -> Column:
-    dtype = dict(df.dtypes)[c]
+def mean_of_sum(total: Column, count: Column, dtype: str) -> Column:
+    """The mean from an exact sum and a count, rounded to double once for decimals.
+
+    A decimal quotient keeps 18 fractional digits before the single rounding to
+    double; an integer sum is exact as a double below 2**53, so dividing it
+    rounds once as well. Null when the count is zero.
+    """
     if dtype.startswith("decimal"):
-        return _exact_mean(c)
-    return F.avg(c)
+        return F.try_divide(total, count).cast("double")
+    return F.try_divide(total.cast("double"), count)
+
+
+def _mean(df: DataFrame, c: str) -> Column:
+    return mean_of_sum(exact_sum(df, c), F.count(c), dict(df.dtypes)[c])
 
 
 def mean_expressions(df: DataFrame, metrics=METRIC_COLUMNS) -> list[Column]:
@@ -54,8 +78,9 @@ def mean_expressions(df: DataFrame, metrics=METRIC_COLUMNS) -> list[Column]:
 def avg_by_asset(quotes: DataFrame, key: str = "cryptocurrency_id") -> DataFrame:
     """Unweighted means of the eight metrics per asset.
 
-    ``quotes`` holds numeric metric columns: typed history (decimals averaged
-    exactly) or ticks after :func:`cast_tick_metrics`.
+    ``quotes`` holds numeric metric columns: typed history or ticks after
+    :func:`exact_tick_metrics`. Decimal and integer columns are summed exactly,
+    so the means do not depend on row order, partitioning or batch split.
     """
     return quotes.groupBy(key).agg(*mean_expressions(quotes))
 

@@ -38,12 +38,12 @@ def write_result(result: DataFrame, path: str, show: bool = True, rows: int = 20
 def low_high_job(spark: SparkSession, avro_path: str, output_path: str, show: bool = True) -> DataFrame:
     """Global means of the 24-hour low and high over an Avro tick export, written as JSON."""
     session.prepare(spark)
-    typed = aggregates.cast_tick_metrics(ticks.scan_ticks_avro(spark, avro_path))
+    typed = aggregates.exact_tick_metrics(ticks.scan_ticks_avro(spark, avro_path))
     return write_result(aggregates.avg_low_high(typed), output_path, show)
 
 
 def low_high_by_asset_job(spark: SparkSession, input_path: str, output_path: str, show: bool = True) -> DataFrame:
     """Per-asset means of the 24-hour low and high over JSON-lines tick files, written as JSON."""
     session.prepare(spark)
-    typed = aggregates.cast_tick_metrics(ticks.scan_ticks_json(spark, input_path))
+    typed = aggregates.exact_tick_metrics(ticks.scan_ticks_json(spark, input_path))
     return write_result(aggregates.avg_low_high_by_asset(typed), output_path, show)

@@ -87,7 +87,7 @@ def ingest_polls_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the per-file changelog, over the stored tables.
 
-_TYPED_TICKS = f"""(SELECT t.*, f.batch_id FROM ({averages.TICK_METRICS_SQL}) t
+_TYPED_TICKS = f"""(SELECT t.*, f.batch_id FROM ({averages.TICK_EXACT_SQL}) t
   JOIN (SELECT file_name, CAST(row_number() OVER (ORDER BY landed_at, file_name) - 1 AS BIGINT) AS batch_id
         FROM (SELECT file_name, min(landed_at) AS landed_at FROM price_ticks GROUP BY file_name)) f
   USING (file_name))"""
@@ -103,12 +103,7 @@ FROM (SELECT file_name, min(landed_at) AS landed_at,
 
 # Brute force: every (batch, asset) of that batch against all rows of the asset up to it.
 AVERAGES_CHANGELOG_SQL = f"""
-SELECT k.batch_id, k.cryptocurrency_id,
-  avg(t.price) AS avg_price, avg(t.market_cap) AS avg_market_cap,
-  avg(t.market_cap_rank) AS avg_market_cap_rank, avg(t.total_volume) AS avg_total_volume,
-  avg(t.high_24h) AS avg_high_24h, avg(t.low_24h) AS avg_low_24h,
-  avg(t.price_change_percentage_24h) AS avg_price_change_pct,
-  avg(t.market_cap_change_percentage_24h) AS avg_market_cap_change_pct
+SELECT k.batch_id, k.cryptocurrency_id, {averages.means_sql("t.")}
 FROM (SELECT DISTINCT batch_id, cryptocurrency_id FROM {_TYPED_TICKS}) k
 JOIN {_TYPED_TICKS} t ON t.cryptocurrency_id IS NOT DISTINCT FROM k.cryptocurrency_id AND t.batch_id <= k.batch_id
 GROUP BY k.batch_id, k.cryptocurrency_id
@@ -133,3 +128,26 @@ SELECT CAST(cryptocurrency_id AS VARCHAR) AS key,
     AS VARCHAR) AS value
 FROM ({averages.MEANS_BY_ASSET_FROM_HISTORY_SQL}) a
 """
+
+PUBLISH_AVERAGES_SQL = f"""
+SELECT batch_id, 'cal_avg_crypto_currency' AS topic, CAST(cryptocurrency_id AS VARCHAR) AS key,
+  CAST(json_object('cryptocurrency_id', cryptocurrency_id, 'avg_price', avg_price,
+    'avg_market_cap', avg_market_cap, 'avg_market_cap_rank', avg_market_cap_rank,
+    'avg_total_volume', avg_total_volume, 'avg_high_24h', avg_high_24h, 'avg_low_24h', avg_low_24h,
+    'avg_price_change_pct', avg_price_change_pct, 'avg_market_cap_change_pct', avg_market_cap_change_pct)
+    AS VARCHAR) AS value
+FROM ({AVERAGES_CHANGELOG_SQL}) c
+"""
+
+REPORT_BATCHES_SQL = f"""
+SELECT batch_id, cryptocurrency_id, count(*) OVER (PARTITION BY batch_id) AS n_assets,
+  '$' || format('{{:,.2f}}', avg_price) AS price,
+  '$' || format('{{:,.0f}}', avg_market_cap) AS market_cap,
+  format('{{:.1f}}', avg_market_cap_rank) AS rank,
+  '$' || format('{{:,.0f}}', avg_total_volume) AS volume,
+  '$' || format('{{:,.2f}}', avg_high_24h) AS high,
+  '$' || format('{{:,.2f}}', avg_low_24h) AS low,
+  format('{{:.2f}}', avg_price_change_pct) || '%' AS price_change,
+  format('{{:.2f}}', avg_market_cap_change_pct) || '%' AS market_cap_change
+FROM ({AVERAGES_CHANGELOG_SQL}) c
+"""

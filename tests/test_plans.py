@@ -60,7 +60,7 @@ def test_flagship_shuffles_once_and_prunes_columns(spark, sf0001):
     names = {c.split("#")[0] for c in scanned.split(",")}
     assert names == {"cryptocurrency_id", "price", "market_cap", "market_cap_rank", "total_volume", "high_24h",
                      "low_24h", "price_change_percentage_24h", "market_cap_change_percentage_24h"}
-    assert "partial_avg" in text
+    assert "partial_sum" in text and "partial_count" in text
 
 
 def test_incremental_export_pushes_its_id_filter_to_the_scan(spark, sf0001):
