@@ -115,3 +115,17 @@ def test_running_means_changelog_across_a_restart(spark):
     restarted.run(every=None, sinks=("changelog",))
     got = sorted((r["batch_id"], r["cryptocurrency_id"], r["avg_price"]) for r in restarted.changelog().collect())
     assert got == [(0, 1, 15.0), (0, 2, 5.0), (1, 1, 30.0), (2, 1, 37.5), (2, 3, None)]
+
+
+def test_latest_update_stream_never_moves_back(spark):
+    from quotestream.streaming.snapshots import SNAPSHOT_SCHEMA, run_latest_update, snapshot_stream
+
+    work = tempfile.mkdtemp(prefix="marks-")
+    landing = os.path.join(work, "landing")
+    times = ["2025-01-02 00:00:00", "2025-01-01T00:00:00Z", "not a time", "2025-01-03T00:00:00Z"]
+    for i, t in enumerate(times):
+        spark.createDataFrame([(i, t, None)], SNAPSHOT_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"doc-{i}"))
+        os.utime(os.path.join(landing, f"doc-{i}"), (1_700_000_000 + i, 1_700_000_000 + i))
+        marks = run_latest_update(spark, snapshot_stream(spark, landing), os.path.join(work, "state"))
+    values = [r["last_updated"] for r in marks.orderBy("batch_id").collect()]
+    assert [str(v) for v in values] == ["2025-01-02 00:00:00", "2025-01-02 00:00:00", "2025-01-02 00:00:00", "2025-01-03 00:00:00"]
