@@ -57,6 +57,7 @@ CASES = [
     (market.series_report, market.SERIES_REPORT_SQL),
     (market.price_chart_view, market.PRICE_CHART_VIEW_SQL),
     (streams.latest_events, messages.LATEST_EVENTS_SQL),
+    (streams.live_feed_job, messages.LIVE_FEED_SQL),
     (streams.history_averages_to_topic, streams.HISTORY_MEANS_AS_MESSAGES_SQL),
 ]
 
