@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestream import session
 from quotestream.operators import aggregates
 from quotestream.sources import tables, ticks
+from quotestream.sources.folders import write_new
 
 
 def scan_ticks_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,10 +29,13 @@ def scan_ticks_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_result(result: DataFrame, path: str, show: bool = True, rows: int = 20) -> DataFrame:
-    """Preview a result and replace a JSON-lines folder with it; returns the result as written."""
+    """Preview a result and write it as JSON lines to the new folder ``path``; returns the result as written.
+
+    The folder must not exist: the job never deletes an earlier result.
+    """
     if show:
         result.show(rows, truncate=False)
-    result.write.mode("overwrite").json(path)
+    write_new(result, path, "json")
     return result.sparkSession.read.schema(result.schema).json(path)
 
 

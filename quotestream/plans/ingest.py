@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotestream import session
 from quotestream.operators import ingest as I
 from quotestream.sources import responses, tables
+from quotestream.sources.folders import write_new
 from quotestream.sources.topics import write_quarantine, write_topic_batch
 from quotestream.schemas import QUOTES_TOPIC
 
@@ -68,7 +69,7 @@ def publish_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = I.quote_messages(I.quotes_as_events(_positioned(spark, tables_dir)))
     folder = session.work_dir(spark, "quote_topic")
     sent = os.path.join(folder, "sent")
-    messages.write.mode("overwrite").parquet(sent)
+    write_new(messages, sent)
     stored = spark.read.parquet(sent)
     write_topic_batch(stored.select("key", "value"), folder, QUOTES_TOPIC, 0)
     return stored

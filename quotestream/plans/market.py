@@ -12,6 +12,7 @@ from quotestream.operators import market as V
 from quotestream.operators.numbering import global_row_number
 from quotestream.operators import reports as R
 from quotestream.sources import snapshots as S
+from quotestream.sources.folders import write_new
 from quotestream.sources import tables
 
 
@@ -123,7 +124,7 @@ def write_snapshot_document(placed: DataFrame, path: str) -> None:
         "place", "name", "symbol", *V.VALUE_COLUMNS, "last_updated",
         F.lit(doc_time).alias("document_last_updated"),
     )
-    coins.orderBy("place").write.mode("overwrite").json(os.path.join(path, "coins"))
+    write_new(coins.orderBy("place"), os.path.join(path, "coins"), "json")
 
 
 def price_chart_view(spark: SparkSession, tables_dir: str, symbol: str = "BTC", as_of=None) -> DataFrame:

@@ -24,6 +24,7 @@ from quotestream.plans import ingest as ingest_sql
 from quotestream.plans.ingest import normalized
 from quotestream.schemas import HISTORY_COLUMNS, QUOTES_TOPIC, TICK_SCHEMA
 from quotestream.sources import tables
+from quotestream.sources.folders import batch_path, complete_attempts, read_batches, write_batch, write_new
 from quotestream.sources.topics import write_topic_batch
 
 
@@ -88,8 +89,7 @@ def commit_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The asset table after adding every new pair of committed quotes; written and returned."""
     f = _frames(spark, tables_dir)
-    path = session.work_dir(spark, "assets")
-    f.assets.write.mode("overwrite").parquet(path)
+    path = write_new(f.assets, session.work_dir(spark, "assets"))
     return spark.read.parquet(path)
 
 
@@ -108,8 +108,7 @@ def asset_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows appended for committed quotes; written to a history table and returned."""
     f = _frames(spark, tables_dir)
-    path = session.work_dir(spark, "history")
-    f.history.write.mode("overwrite").parquet(path)
+    path = write_new(f.history, session.work_dir(spark, "history"))
     return spark.read.parquet(path)
 
 
@@ -156,7 +155,9 @@ def history_as_ticks(history: DataFrame, after_id=None) -> DataFrame:
 def export_history(spark: SparkSession, history: DataFrame, folder: str, upto_id=None) -> DataFrame:
     """One incremental export run: rows after the last exported id (up to ``upto_id``) as Avro tick files.
 
-    The largest exported id is recorded under ``_state`` for the next run.
+    The largest exported id is recorded under ``_state`` only after the files
+    are complete, so a failed run is simply run again: it writes a new attempt
+    and readers of the export take the first complete one.
     Returns the rows exported by this run.
     """
     state = os.path.join(folder, "_state")
@@ -168,8 +169,7 @@ def export_history(spark: SparkSession, history: DataFrame, folder: str, upto_id
     last = ticks.agg(F.max("id")).first()[0]
     if last is None:
         return ticks.limit(0)
-    run = os.path.join(folder, "ticks", f"after={after if after is not None else 0}")
-    ticks.write.mode("overwrite").format(session.avro_format(spark)).save(run)
+    run = write_batch(ticks, os.path.join(folder, "ticks"), int(after) + 1 if after is not None else 0, session.avro_format(spark))
     spark.createDataFrame([(int(last),)], "last_id BIGINT").write.mode("append").parquet(state)
     return spark.read.format(session.avro_format(spark)).load(run)
 
@@ -190,36 +190,38 @@ def extract_history(spark: SparkSession, tables_dir: str, after_id=None) -> Data
 
 
 class IngestStore:
-    """Tables of the ingest store, each readable only through committed runs."""
+    """Tables of the ingest store, each readable only through committed runs.
+
+    Each table holds one batch folder per run (see ``sources.folders``); a run
+    counts once its commit marker, a batch of the ``_commits`` table, exists.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def path(self, table: str, run: int | None = None) -> str:
-        base = os.path.join(self.root, table)
-        return base if run is None else os.path.join(base, f"run={run:09d}")
+    def path(self, table: str) -> str:
+        return os.path.join(self.root, table)
 
     def committed_runs(self) -> list[int]:
-        path = self.path("_commits")
-        if not session.path_exists(self.spark, path):
-            return []
-        return sorted(r["run"] for r in self.spark.read.parquet(path).select("run").distinct().collect())
-
-    def read(self, table: str, schema: str | None = None) -> DataFrame | None:
-        runs = self.committed_runs()
-        if not runs:
-            return None
-        reader = self.spark.read
-        paths = [self.path(table, r) for r in runs if session.path_exists(self.spark, self.path(table, r))]
-        if not paths:
+        return sorted(complete_attempts(self.spark, self.path("_commits")))
+
+    def write(self, table: str, run: int, df: DataFrame) -> str:
+        return write_batch(df, self.path(table), run)
+
+    def read(self, table: str, runs=None) -> DataFrame | None:
+        committed = self.committed_runs()
+        if runs is not None:
+            committed = [r for r in committed if r in set(runs)]
+        if not committed:
             return None
-        return reader.parquet(*paths)
+        return read_batches(self.spark, self.path(table), committed)
+
+    def run_table(self, table: str, run: int) -> DataFrame:
+        return self.spark.read.parquet(batch_path(self.spark, self.path(table), run))
 
     def commit(self, run: int, polls: int) -> None:
-        self.spark.createDataFrame([(run, polls)], "run BIGINT, polls BIGINT").write.mode("overwrite").parquet(
-            self.path("_commits", run)
-        )
+        self.write("_commits", run, self.spark.createDataFrame([(run, polls)], "run BIGINT, polls BIGINT"))
 
 
 def ingest_polls_into(spark: SparkSession, polls: DataFrame, dimension: DataFrame, history: DataFrame,
@@ -237,7 +239,7 @@ def ingest_polls_into(spark: SparkSession, polls: DataFrame, dimension: DataFram
     if run is None:
         run = (max(runs) + 1) if runs else 0
     elif run in runs:
-        return spark.read.parquet(store.path("history", run))
+        return store.run_table("history", run)
     logged = store.read("polls")
     if logged is not None:
         polls = polls.join(logged.select("poll_id"), "poll_id", "left_anti")
@@ -254,15 +256,15 @@ def ingest_polls_into(spark: SparkSession, polls: DataFrame, dimension: DataFram
     counts = I.poll_counts(f.polls, f.normalized)
     poll_log = counts.join(f.decisions.select("poll_id", "outcome", "stored"), "poll_id", "left")
 
-    I.rejected_quotes(f.normalized).write.mode("overwrite").parquet(store.path("quarantine", run))
-    f.added.drop("first_seq").write.mode("overwrite").parquet(store.path("assets", run))
-    f.history.write.mode("overwrite").parquet(store.path("history", run))
-    poll_log.write.mode("overwrite").parquet(store.path("polls", run))
+    store.write("quarantine", run, I.rejected_quotes(f.normalized))
+    store.write("assets", run, f.added.drop("first_seq"))
+    store.write("history", run, f.history)
+    store.write("polls", run, poll_log)
     with_quotes = f.decisions.where(F.col("outcome") != "skipped").select("poll_id")
     events = I.quote_messages(I.quotes_as_events(I.poll_position(f.valid.join(with_quotes, "poll_id", "left_semi"))))
     write_topic_batch(events.select("key", "value"), store.path("topic"), QUOTES_TOPIC, run)
-    store.commit(run, int(poll_log.count()))
-    return spark.read.parquet(store.path("history", run))
+    store.commit(run, int(store.run_table("polls", run).count()))
+    return store.run_table("history", run)
 
 
 def ingest_polls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotestream import session
 from quotestream.schemas import TICK_COLUMNS
+from quotestream.sources.folders import write_new
 
 
 def write_ticks_avro(spark: SparkSession, ticks: DataFrame, path: str) -> None:
-    """Replace ``path`` with Avro files of the tick records (schema embedded in each file)."""
-    ticks.select(*TICK_COLUMNS).write.mode("overwrite").format(session.avro_format(spark)).save(path)
+    """Write to the new folder ``path`` Avro files of the tick records (schema embedded in each file)."""
+    write_new(ticks.select(*TICK_COLUMNS), path, session.avro_format(spark))
 
 
 def scan_ticks_avro(spark: SparkSession, path: str) -> DataFrame:
@@ -19,8 +20,8 @@ def scan_ticks_avro(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_ticks_json(ticks: DataFrame, path: str) -> None:
-    """Replace ``path`` with JSON-lines files of the tick records, one object per row."""
-    ticks.select(*TICK_COLUMNS).write.mode("overwrite").json(path)
+    """Write to the new folder ``path`` JSON-lines files of the tick records, one object per row."""
+    write_new(ticks.select(*TICK_COLUMNS), path, "json")
 
 
 def scan_ticks_json(spark: SparkSession, path: str) -> DataFrame:

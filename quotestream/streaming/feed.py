@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotestream import session
 from quotestream.operators import messages as M
+from quotestream.sources.folders import batch_path, complete_attempts, read_batches, write_batch
 from quotestream.sources.topics import read_kafka_stream
 
 MESSAGE_SCHEMA = T.StructType(
@@ -56,19 +56,15 @@ class LiveFeed:
         self.work = work
         self.n = n
 
-    def state_path(self, batch_id: int) -> str:
-        return os.path.join(self.work, "feed", f"batch={batch_id:012d}")
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         relay = M.relay_events(batch).persist()
         try:
-            M.relay_rejects(relay).write.mode("overwrite").parquet(
-                os.path.join(self.work, "rejects", f"batch={batch_id:012d}")
-            )
+            write_batch(M.relay_rejects(relay), os.path.join(self.work, "rejects"), batch_id)
             events = M.relayed(relay).select(*FEED_COLUMNS)
-            if batch_id > 0 and session.path_exists(self.spark, self.state_path(batch_id - 1)):
-                events = self.spark.read.parquet(self.state_path(batch_id - 1)).select(*FEED_COLUMNS).unionByName(events)
-            M.latest_events(events, self.n).write.mode("overwrite").parquet(self.state_path(batch_id))
+            previous = batch_path(self.spark, os.path.join(self.work, "feed"), batch_id - 1) if batch_id > 0 else None
+            if previous is not None:
+                events = self.spark.read.parquet(previous).select(*FEED_COLUMNS).unionByName(events)
+            write_batch(M.latest_events(events, self.n), os.path.join(self.work, "feed"), batch_id)
         finally:
             relay.unpersist()
 
@@ -90,13 +86,10 @@ class LiveFeed:
 
     def feed(self) -> DataFrame:
         """The newest feed, place 1 newest."""
-        root = os.path.join(self.work, "feed")
-        if not session.path_exists(self.spark, root):
-            schema = M.AVERAGE_FIELDS
-            return self.spark.createDataFrame([], MESSAGE_SCHEMA).select("topic", "partition", "offset", "timestamp").limit(0)
-        states = self.spark.read.parquet(root)
-        last = states.agg(F.max("batch")).first()[0]
-        return M.number_feed(states.where(F.col("batch") == last).drop("batch"))
+        states = complete_attempts(self.spark, os.path.join(self.work, "feed"))
+        if not states:
+            raise FileNotFoundError("the live feed has not processed any batch")
+        return M.number_feed(self.spark.read.parquet(states[max(states)]))
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.work, "rejects")).drop("batch")
+        return read_batches(self.spark, os.path.join(self.work, "rejects"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from quotestream import session
 from quotestream.operators.market import latest_update
+from quotestream.sources.folders import read_batches, write_batch
 from quotestream.sources.snapshots import with_document_time
 
 COIN = T.StructType(
@@ -50,9 +51,7 @@ def run_latest_update(spark: SparkSession, documents: DataFrame, work: str, ever
     marks = latest_update(with_document_time(documents.select("snapshot_id", "last_updated")))
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(work, "marks", f"batch={batch_id:012d}")
-        )
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), os.path.join(work, "marks"), batch_id)
 
     writer = (
         marks.writeStream.outputMode("complete")
@@ -66,4 +65,4 @@ def run_latest_update(spark: SparkSession, documents: DataFrame, work: str, ever
     finally:
         if q.isActive:
             q.stop()
-    return spark.read.parquet(os.path.join(work, "marks")).drop("batch")
+    return read_batches(spark, os.path.join(work, "marks"))
