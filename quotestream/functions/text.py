@@ -73,10 +73,6 @@ def fixed_text(df_y: str, name: str, decimals: int, group: bool) -> Column:
     return F.when(y.isNull() | F.isnan(y), F.lit(None)).when(r.isNotNull(), signed).otherwise(fallback)
 
 
-def drop_rounding(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(("_r_", "_y_", "_u_"))])
-
-
 def grouped(x: Column, decimals: int) -> Column:
     """Comma-grouped fixed decimals, half away from zero on the shortest spelling."""
     return F.format_string(f"%,.{decimals}f", x)

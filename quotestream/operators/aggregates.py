@@ -17,7 +17,7 @@ from quotestream.functions.numbers import (
     plain_decimal_to_double,
     plain_decimal_to_exact,
 )
-from quotestream.schemas import DECIMAL_TEXT_COLUMNS, MEAN_OF, METRIC_COLUMNS, TICK_COLUMNS
+from quotestream.schemas import DECIMAL_TEXT_COLUMNS, MEAN_OF, METRIC_COLUMNS
 
 
 def cast_tick_metrics(ticks: DataFrame) -> DataFrame:
@@ -98,9 +98,4 @@ def avg_low_high_by_asset(quotes: DataFrame, key: str = "cryptocurrency_id") ->
     return quotes.groupBy(key).agg(
         _mean(quotes, "low_24h").cast("double").alias("avg_low_24h"),
         _mean(quotes, "high_24h").cast("double").alias("avg_high_24h"),
-    )
-
-
-def tick_columns(ticks: DataFrame) -> DataFrame:
-    """The exported tick record: columns id through timestamp."""
-    return ticks.select(*TICK_COLUMNS)
+    )
\ No newline at end of file

@@ -69,12 +69,6 @@ TICK_SCHEMA = T.StructType(
     ]
 )
 
-HISTORY_DDL = (
-    "id BIGINT, cryptocurrency_id BIGINT, price DECIMAL(18,2), market_cap BIGINT, "
-    "market_cap_rank INT, total_volume BIGINT, high_24h DECIMAL(18,2), low_24h DECIMAL(18,2), "
-    "price_change_percentage_24h DECIMAL(10,5), market_cap_change_percentage_24h DECIMAL(10,5), "
-    "timestamp TIMESTAMP_NTZ"
-)
 
 HISTORY_COLUMNS = (
     "id",
@@ -90,10 +84,6 @@ HISTORY_COLUMNS = (
     "timestamp",
 )
 
-AVERAGE_SCHEMA = T.StructType(
-    [T.StructField("cryptocurrency_id", T.IntegerType())]
-    + [T.StructField(c, T.DoubleType()) for c in MEAN_COLUMNS]
-)
 
 # Fields of one snapshot coin, in document order.
 QUOTE_FIELDS = (

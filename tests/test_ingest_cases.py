@@ -57,7 +57,7 @@ def normalize_one(spark, element):
     return rows[0]
 
 
-def verdict(spark, element):
+def validation_outcome(spark, element):
     body = "[" + (element if isinstance(element, str) else json.dumps(element)) + "]"
     quotes = I.normalize_quotes(responses.explode_responses(polls(spark, [body])))
     valid = I.validate_quotes(quotes).collect()
@@ -77,24 +77,24 @@ def test_time_is_utc_and_truncated(spark, t):
 
 @pytest.mark.parametrize("change", [{"last_updated": "nope"}, {"symbol": 7}])
 def test_parse_errors_are_rejected(spark, change):
-    reason, _ = verdict(spark, coin(**change))
+    reason, _ = validation_outcome(spark, coin(**change))
     assert reason == "parse_error"
 
 
 @pytest.mark.parametrize("element", [coin(last_updated=None), coin(name=""), "null", coin(current_price=ABSENT), coin(current_price="x")])
 def test_missing_essentials_are_rejected(spark, element):
-    reason, _ = verdict(spark, element)
+    reason, _ = validation_outcome(spark, element)
     assert reason == "missing_essential"
 
 
 @pytest.mark.parametrize("change", [{"name": " "}, {"current_price": -1}])
 def test_blank_names_and_negative_prices_pass(spark, change):
-    assert verdict(spark, coin(**change))[0] == "kept"
+    assert validation_outcome(spark, coin(**change))[0] == "kept"
 
 
 @pytest.mark.parametrize("value,expected", [("1.5", 1.5), (None, 0.0), ("", 0.0), ("  ", 0.0), (" 9.7e-05 ", 9.7e-05)])
 def test_price_coercion(spark, value, expected):
-    kind, row = verdict(spark, coin(current_price=value))
+    kind, row = validation_outcome(spark, coin(current_price=value))
     assert kind == "kept"
     assert row["price"] == pytest.approx(expected)
 
