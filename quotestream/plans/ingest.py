@@ -28,6 +28,11 @@ def scan_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.scan_responses(_polls(spark, tables_dir))
 
 
+def repeated_poll_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements repeated inside one poll response, with the position of their first copy."""
+    return responses.repeated_elements(_polls(spark, tables_dir))
+
+
 def normalize_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Response elements as 11-field quotes with coin_id and parse_error."""
     return normalized(_polls(spark, tables_dir)).select(*I.QUOTE_COLUMNS, "parse_error")
@@ -162,6 +167,13 @@ SELECT poll_id, pos, coin_id, market_cap_rank,
 FROM ({NORMALIZE_QUOTES_SQL}) n WHERE NOT ({_VALID})
 """
 
+REPEATED_POLL_ELEMENTS_SQL = f"""
+SELECT poll_id, pos, first_pos, coin FROM (
+  SELECT poll_id, pos, coin, min(pos) OVER (PARTITION BY poll_id, CAST(CAST(coin AS JSON) AS VARCHAR)) AS first_pos
+  FROM ({SCAN_RESPONSES_SQL}) s)
+WHERE pos > first_pos
+"""
+
 POLL_POSITION_SQL = f"""
 SELECT poll_id, pos, CAST(row_number() OVER (PARTITION BY poll_id ORDER BY pos) AS INT) AS position
 FROM ({VALIDATE_QUOTES_SQL}) v

@@ -34,6 +34,24 @@ def explode_responses(polls: DataFrame, keep_empty: bool = False) -> DataFrame:
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
+def repeated_elements(polls: DataFrame) -> DataFrame:
+    """Elements that repeat an earlier element of the same response (equal as parsed JSON).
+
+    The variant's JSON text has its object keys sorted, so equal elements have
+    equal text; a window per (poll, element) finds each copy's first position.
+    Each window holds the copies of one element of one poll.
+    """
+    from pyspark.sql import Window
+
+    rows = explode_responses(polls).select("poll_id", "pos", J.to_text(F.col("element")).alias("coin"))
+    first = F.min("pos").over(Window.partitionBy("poll_id", "coin"))
+    return (
+        rows.withColumn("first_pos", first)
+        .where(F.col("pos") > F.col("first_pos"))
+        .select("poll_id", "pos", "first_pos", "coin")
+    )
+
+
 def scan_responses(polls: DataFrame) -> DataFrame:
     """One row per element of every good response: poll_id, pos and the element as JSON text."""
     rows = explode_responses(polls)

@@ -35,6 +35,7 @@ CASES = [
     (ingest.top_by_market_cap, ingest.TOP_BY_MARKET_CAP_SQL),
     (ingest.poll_counts, ingest.POLL_COUNTS_SQL),
     (ingest.daily_poll_summary, ingest.DAILY_POLL_SUMMARY_SQL),
+    (ingest.repeated_poll_elements, ingest.REPEATED_POLL_ELEMENTS_SQL),
     (messages.decode_averages, messages.DECODE_AVERAGES_SQL),
     (messages.relay_rejects, messages.RELAY_REJECTS_SQL),
     (messages.compact_averages_topic, messages.COMPACT_TOPIC_SQL),
