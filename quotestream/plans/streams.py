@@ -24,6 +24,12 @@ def updates_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.updates_per_file(tables.price_ticks(spark, tables_dir))
 
 
+def tick_lateness(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
+    """Per landed tick file: unreadable times, rows late by more than ``hours``, largest lag."""
+    session.prepare(spark)
+    return C.tick_lateness(tables.price_ticks(spark, tables_dir), hours)
+
+
 def averages_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-file changelog of the running means, planned as a batch job."""
     session.prepare(spark)
@@ -129,6 +135,18 @@ SELECT CAST(cryptocurrency_id AS VARCHAR) AS key,
 FROM ({averages.MEANS_BY_ASSET_FROM_HISTORY_SQL}) a
 """
 
+TICK_LATENESS_SQL = r"""
+SELECT file_name, min(landed_at) AS landed_at, count(*) AS n_rows,
+  count(*) FILTER (WHERE t IS NULL) AS n_unreadable,
+  count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(t)) / 3.6e9 > 24) AS n_late,
+  max((epoch_us(landed_at) - epoch_us(t)) / 3.6e9) AS max_lag_hours
+FROM (SELECT file_name, landed_at,
+        CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})?')
+             THEN CAST(TRY_CAST(trim(timestamp) AS TIMESTAMPTZ) AS TIMESTAMP) END AS t
+      FROM price_ticks) x
+GROUP BY file_name
+"""
+
 PUBLISH_AVERAGES_SQL = f"""
 SELECT batch_id, 'cal_avg_crypto_currency' AS topic, CAST(cryptocurrency_id AS VARCHAR) AS key,
   CAST(json_object('cryptocurrency_id', cryptocurrency_id, 'avg_price', avg_price,

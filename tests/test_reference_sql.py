@@ -42,6 +42,7 @@ CASES = [
     (messages.feed_report, messages.FEED_REPORT_SQL),
     (messages.average_report, messages.AVERAGE_REPORT_SQL),
     (streams.updates_per_file, streams.UPDATES_PER_FILE_SQL),
+    (streams.tick_lateness, streams.TICK_LATENESS_SQL),
     (streams.averages_changelog, streams.AVERAGES_CHANGELOG_SQL),
     (warehouse.orphan_history_rows, warehouse.ORPHAN_HISTORY_ROWS_SQL),
     (warehouse.orphan_ticks, warehouse.ORPHAN_TICKS_SQL),
