@@ -75,7 +75,22 @@ def test_time_is_utc_and_truncated(spark, t):
     assert normalize_one(spark, coin(last_updated=t))["last_updated"] == "2025-03-01 23:25:38"
 
 
-@pytest.mark.parametrize("change", [{"last_updated": "nope"}, {"symbol": 7}])
+@pytest.mark.parametrize(
+    "t,expected",
+    [
+        ("2025-03-01T23:25:38+0700", "2025-03-01 16:25:38"),
+        ("2025-03-01T23:25:38-05:30", "2025-03-02 04:55:38"),
+        ("2025-03-01T23:25", "2025-03-01 23:25:00"),
+        ("2025-03-01", "2025-03-01 00:00:00"),
+        ("2025-03-01T23:25:38.123456789Z", "2025-03-01 23:25:38"),
+    ],
+)
+def test_other_iso_spellings(spark, t, expected):
+    row = normalize_one(spark, coin(last_updated=t))
+    assert (row["last_updated"], row["parse_error"]) == (expected, False)
+
+
+@pytest.mark.parametrize("change", [{"last_updated": "nope"}, {"last_updated": "2025-13-01T00:00:00Z"}, {"symbol": 7}])
 def test_parse_errors_are_rejected(spark, change):
     reason, _ = validation_outcome(spark, coin(**change))
     assert reason == "parse_error"
