@@ -39,7 +39,7 @@ def averages_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _feed(spark: SparkSession, tables_dir: str, n: int = 100) -> LiveFeed:
     session.prepare(spark)
     feed = LiveFeed(spark, session.work_dir(spark, "live_feed"), n)
-    feed.run(message_stream(spark, tables_dir, "avg_messages.parquet"))
+    feed.run(message_stream(spark, *tables.stream_location(spark, tables_dir, "avg_messages")))
     return feed
 
 
@@ -80,7 +80,7 @@ def ingest_polls_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_root = session.work_dir(spark, "poll_ingest_store")
     store = run_poll_ingest(
         spark,
-        poll_stream(spark, tables_dir, "coin_polls.parquet"),
+        poll_stream(spark, *tables.stream_location(spark, tables_dir, "coin_polls")),
         tables.assets(spark, tables_dir),
         tables.price_history(spark, tables_dir),
         store_root,

@@ -16,6 +16,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds a stored table: its folder, or the data folder filtered
+    to the table's file name when the table is a single file."""
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return path, None
+    return tables_dir, os.path.basename(path)
+
+
 def price_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "price_ticks")
 

@@ -129,3 +129,15 @@ def test_latest_update_stream_never_moves_back(spark):
         marks = run_latest_update(spark, snapshot_stream(spark, landing), os.path.join(work, "state"))
     values = [r["last_updated"] for r in marks.orderBy("batch_id").collect()]
     assert [str(v) for v in values] == ["2025-01-02 00:00:00", "2025-01-02 00:00:00", "2025-01-02 00:00:00", "2025-01-03 00:00:00"]
+
+
+def test_streams_read_tables_stored_as_files_or_folders(spark, sf0001):
+    from quotestream.plans import streams
+    from quotestream.sources import tables
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    tables.avg_messages(spark, sf0001).repartition(3).write.parquet(os.path.join(folder, "avg_messages.parquet"))
+    as_folder = streams.latest_events(spark, folder).collect()
+    as_file = streams.latest_events(spark, sf0001).collect()
+    assert len(as_folder) == len(as_file) == 100
+    assert [r["offset"] for r in as_folder] == [r["offset"] for r in as_file]
