@@ -57,3 +57,31 @@ def test_asset_clashes_match_the_sequential_model(spark, sf001):
 
     got = {tuple(x) for x in W.asset_clashes(frames.resolved).collect()}
     assert got == expected and expected
+
+
+def display_text(v) -> str | None:
+    """Plain shortest spelling of a number: no exponent, no trailing zeros or point."""
+    if v is None or isinstance(v, str):
+        return v
+    from decimal import Decimal
+
+    text = format(Decimal(repr(float(v))), "f")
+    if "." in text:
+        text = text.rstrip("0").rstrip(".")
+    return text
+
+
+@pytest.mark.parametrize("needle", ["1", "COIN", "0.0", "e", " ", "%"])
+def test_search_matches_a_python_model(spark, sf001, needle):
+    from quotestream.operators import market as V
+    from quotestream.sources import snapshots
+
+    quotes = snapshots.snapshot_quotes(tables.dashboard_snapshots(spark, sf001))
+    columns = V.DISPLAYED_COLUMNS
+    expected = set()
+    for r in quotes.collect():
+        texts = [display_text(r[c]) for c in columns]
+        if any(t is not None and needle.lower() in t.lower() for t in texts):
+            expected.add((r["snapshot_id"], r["pos"]))
+    got = {(r["snapshot_id"], r["pos"]) for r in V.search_quotes(quotes, needle).collect()}
+    assert got == expected
