@@ -141,3 +141,23 @@ def test_streams_read_tables_stored_as_files_or_folders(spark, sf0001):
     as_file = streams.latest_events(spark, sf0001).collect()
     assert len(as_folder) == len(as_file) == 100
     assert [r["offset"] for r in as_folder] == [r["offset"] for r in as_file]
+
+
+def test_report_sink_records_empty_batches(spark, caplog):
+    import logging
+
+    work = tempfile.mkdtemp(prefix="report-")
+    landing = os.path.join(work, "landing")
+    service = AveragesService(spark, landing, os.path.join(work, "service"))
+    land(spark, landing, 0, [tick(1, 1, "10.00"), tick(2, 2, "5.00")])
+    service.run(every=None, sinks=("report",))
+    land(spark, landing, 1, [])
+    with caplog.at_level(logging.WARNING, logger="quotestream.streaming.averages"):
+        service.run(every=None, sinks=("report",))
+    land(spark, landing, 2, [tick(3, 1, "20.00")])
+    service.run(every=None, sinks=("report",))
+    counts = sorted((r["batch_id"], r["n_assets"]) for r in service.report_counts().collect())
+    assert counts == [(0, 2), (1, 0), (2, 1)]
+    assert any("emitted no rows" in m for m in caplog.messages)
+    rows = {(r["batch_id"], r["cryptocurrency_id"]): r["price"] for r in service.report_rows().collect()}
+    assert rows == {(0, 1): "$10.00", (0, 2): "$5.00", (2, 1): "$15.00"}
