@@ -85,3 +85,15 @@ def test_search_matches_a_python_model(spark, sf001, needle):
             expected.add((r["snapshot_id"], r["pos"]))
     got = {(r["snapshot_id"], r["pos"]) for r in V.search_quotes(quotes, needle).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("as_of", ["2026-01-15 12:34:56", "2026-01-01 00:30:00"])
+def test_hourly_series_at_an_earlier_time_matches_brute_force(spark, sf001, as_of):
+    from quotestream.plans import market
+    from tests.conftest import compare_with_sql
+
+    sql = market.HOURLY_SERIES_SQL.replace(
+        "SELECT max(timestamp) AS as_of FROM price_history", f"SELECT TIMESTAMP '{as_of}' AS as_of"
+    )
+    assert sql != market.HOURLY_SERIES_SQL
+    compare_with_sql(market.hourly_series(spark, sf001, as_of=as_of), sf001, sql)
