@@ -97,3 +97,33 @@ def test_hourly_series_at_an_earlier_time_matches_brute_force(spark, sf001, as_o
     )
     assert sql != market.HOURLY_SERIES_SQL
     compare_with_sql(market.hourly_series(spark, sf001, as_of=as_of), sf001, sql)
+
+
+@pytest.mark.parametrize(
+    "keys,text,page,size",
+    [([("name", "desc")], "1", 1, 10), ([("price", "asc"), ("market_cap", "desc")], "", 0, 50), ([("total_volume", "desc")], "coin", 2, 25)],
+)
+def test_pages_match_a_python_model(spark, sf001, keys, text, page, size):
+    from quotestream.operators import market as V
+    from quotestream.sources import snapshots
+
+    quotes = snapshots.snapshot_quotes(tables.dashboard_snapshots(spark, sf001))
+    rows = quotes.collect()
+    expected = set()
+    for sid in {r["snapshot_id"] for r in rows}:
+        found = [
+            r for r in rows
+            if r["snapshot_id"] == sid
+            and (text == "" or any(t is not None and text.lower() in t.lower() for t in (display_text(r[c]) for c in V.DISPLAYED_COLUMNS)))
+        ]
+        ordered = sorted(found, key=lambda r: r["pos"])
+        for column, direction in reversed(keys):
+            present = [r for r in ordered if r[column] is not None]
+            missing = [r for r in ordered if r[column] is None]
+            key = (lambda r: r[column].lower()) if column == "name" else (lambda r: r[column])
+            ordered = sorted(present, key=key, reverse=(direction == "desc")) + missing
+        pages = -(-len(ordered) // size)
+        for i, r in enumerate(ordered[page * size:(page + 1) * size]):
+            expected.add((sid, r["pos"], i + 1, pages))
+    got = {tuple(r) for r in V.page_quotes(quotes, text, keys, page, size).select("snapshot_id", "pos", "row_in_page", "page_count").collect()}
+    assert got == expected
