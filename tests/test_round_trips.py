@@ -127,3 +127,15 @@ def test_pages_match_a_python_model(spark, sf001, keys, text, page, size):
             expected.add((sid, r["pos"], i + 1, pages))
     got = {tuple(r) for r in V.page_quotes(quotes, text, keys, page, size).select("snapshot_id", "pos", "row_in_page", "page_count").collect()}
     assert got == expected
+
+
+def test_top_k_parameters_match_the_reference_sql(spark, sf001):
+    from quotestream.plans import ingest, market
+    from tests.conftest import compare_with_sql
+
+    top_caps = ingest.TOP_BY_MARKET_CAP_SQL.replace("WHERE place <= 250", "WHERE place <= 5")
+    assert top_caps != ingest.TOP_BY_MARKET_CAP_SQL
+    compare_with_sql(ingest.top_by_market_cap(spark, sf001, n=5), sf001, top_caps)
+    top_ranks = market.TOP_RANKED_SQL.replace("WHERE place <= 5", "WHERE place <= 3")
+    assert top_ranks != market.TOP_RANKED_SQL
+    compare_with_sql(market.top_ranked(spark, sf001, k=3), sf001, top_ranks)
