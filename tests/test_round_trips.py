@@ -139,3 +139,25 @@ def test_top_k_parameters_match_the_reference_sql(spark, sf001):
     top_ranks = market.TOP_RANKED_SQL.replace("WHERE place <= 5", "WHERE place <= 3")
     assert top_ranks != market.TOP_RANKED_SQL
     compare_with_sql(market.top_ranked(spark, sf001, k=3), sf001, top_ranks)
+
+
+def test_snapshot_documents_read_from_json(spark):
+    import json
+    import tempfile
+
+    from quotestream.sources import snapshots
+
+    # Made-up dashboard documents: one with two coins and a null element, one without coins.
+    coin = {"name": "Made Up", "symbol": "MDU", "price": 1.5, "market_cap": 10.0, "market_cap_rank": 1.0,
+            "total_volume": 2.0, "high_24h": 1.6, "low_24h": 1.4, "price_change_percentage_24h": None,
+            "market_cap_change_percentage_24h": 0.5, "last_updated": "2025-01-01T00:00:00Z"}
+    docs = [
+        {"snapshot_id": 1, "last_updated": "2025-01-01T00:00:05Z", "coins": [coin, None, dict(coin, name="Other", pos=9)]},
+        {"snapshot_id": 2, "last_updated": "2025-01-01 00:01:00"},
+    ]
+    folder = tempfile.mkdtemp(prefix="docs-")
+    with open(os.path.join(folder, "docs.json"), "w") as out:
+        out.write("\n".join(json.dumps(d) for d in docs))
+    quotes = snapshots.snapshot_quotes(snapshots.read_snapshot_documents(spark, folder)).collect()
+    assert [(q["snapshot_id"], q["pos"], q["name"]) for q in sorted(quotes, key=lambda q: q["pos"])] == [(1, 0, "Made Up"), (1, 2, "Other")]
+    assert str(quotes[0]["snapshot_at"]) == "2025-01-01 00:00:05"
