@@ -161,3 +161,21 @@ def test_snapshot_documents_read_from_json(spark):
     quotes = snapshots.snapshot_quotes(snapshots.read_snapshot_documents(spark, folder)).collect()
     assert [(q["snapshot_id"], q["pos"], q["name"]) for q in sorted(quotes, key=lambda q: q["pos"])] == [(1, 0, "Made Up"), (1, 2, "Other")]
     assert str(quotes[0]["snapshot_at"]) == "2025-01-01 00:00:05"
+
+
+def test_incremental_export_runs_cover_every_row_once(spark, sf001):
+    import tempfile
+
+    from quotestream.plans import streams
+    from tests.conftest import compare_with_sql
+
+    history = tables.price_history(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="export-")
+    ids = sorted(r["id"] for r in history.select("id").collect())
+    parts = [warehouse.export_history(spark, history, folder, upto_id=ids[len(ids) // 3]),
+             warehouse.export_history(spark, history, folder, upto_id=ids[2 * len(ids) // 3]),
+             warehouse.export_history(spark, history, folder)]
+    exported = sorted(r["id"] for p in parts for r in p.select("id").collect())
+    assert exported == ids
+    assert warehouse.export_history(spark, history, folder).count() == 0
+    compare_with_sql(streams.history_averages_to_topic(spark, sf001, runs=3), sf001, streams.HISTORY_MEANS_AS_MESSAGES_SQL)
