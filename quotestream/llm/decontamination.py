@@ -198,3 +198,12 @@ def hit_words(hits: str = "hits") -> Column:
         lambda so_far, x: F.struct((so_far["n"] + so_far["sign"] * x).alias("n"), (-so_far["sign"]).alias("sign")),
         lambda so_far: so_far["n"],
     )
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose text holds no ``window``-word passage of an item.
+
+    Rows with a null doc_id stay.
+    """
+    leaks = benchmark_hits(docs, benchmark, window).where("size(hits) > 0").select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)

@@ -250,3 +250,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, with all columns, less all but the first document (by doc_id) of each group.
+
+    Rows with a null doc_id stay. Of rows with the same doc_id and text, one stays.
+    """
+    groups = near_duplicates(docs, percent)
+    kept = groups.where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])

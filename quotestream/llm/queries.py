@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotestream.llm.decontamination import benchmark_hits, hit_words
+from quotestream.llm.chat_format import format_conversations, read_learned, read_turns
+from quotestream.llm.context_tree import score_texts
+from quotestream.llm.language_id import fit_language_models, identify_languages
 from quotestream.llm.near_duplicates import near_duplicates
+from quotestream.llm.nearest_vectors import top_inner_products
+from quotestream.llm.record_files import read_index, write_records
 from quotestream.llm.repeated_passages import repeated_passages
+from quotestream.llm.sentencepiece_bpe import encode_and_decode
+from quotestream.llm.token_counts import token_counts
+from quotestream.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +49,85 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def _fold(docs: DataFrame, folds: int) -> Column:
+    """A fixed number from 0 to ``folds`` - 1 for each doc_id."""
+    return F.crc32(docs["doc_id"].cast("string").cast("binary")) % folds
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a model of six sevenths of the documents predicts every document."""
+    docs = _table(spark, folder, "documents")
+    return score_texts(docs, _fold(docs, 7) == 2)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _table(spark, folder, "documents")
+    models = fit_language_models(docs.where(_fold(docs, 5) != 0))
+    found = identify_languages(docs, models)
+    held_out = F.coalesce(_fold(found, 5) == 0, F.lit(False))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def tokenizer_file(name: str) -> str:
+    """The path of a public tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's SentencePiece ids and of the text decoded from them."""
+    found = encode_and_decode(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256")
+    )
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over 2048 tokens."""
+    found = token_counts(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return found.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best partners of every hundredth embedding by inner product, in steps of 1/1024."""
+    rows = _table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = rows.where(finite).select(F.col("vec_id").alias("id"), whole.alias("vector"))
+    found = top_inner_products(vectors, "id % 100 = 0")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to record files, and tell from these where each document's lie."""
+    out = work_dir(spark, "token-records")
+    write_records(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), out, end_id=2)
+    return read_index(spark, out).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for conv_id, formatted, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            turns, learned = read_turns(formatted), "".join(read_learned(formatted, spans))
+            said = "".join(f"{role}\n{text}\n" for role, text in turns)
+            digests = [hashlib.sha256(x.encode()).hexdigest() for x in (said, learned)]
+            rows.append((conv_id, len(turns), digests[0], len(learned), digests[1], len(formatted)))
+        names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+        yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows], _READ_BACK)
+
+
+_READ_BACK = pa.schema(
+    [("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()), ("loss_chars", pa.int64()),
+     ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())]
+)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format all conversations for training and read roles, texts and the loss mask back from the result."""
+    return format_conversations(turns).mapInArrow(
+        _read_back,
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+    )

@@ -179,7 +179,7 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cuts = batch["cuts"].to_pylist()
+        cuts = batch[-1].to_pylist()
         if any(cuts):
             texts = batch["text"].to_pylist()
             for i in [i for i, c in enumerate(cuts) if c and texts[i]]:
@@ -192,7 +192,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     done = max(done, int(start[last]) if last < len(start) else len(data))
                 texts[i] = b"".join([*kept, data[done:].tobytes()]).decode()
             batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
-        yield batch.drop_columns(["cuts"])
+        yield batch.select(range(batch.num_columns - 1))
 
 
 def without_repeats(docs: DataFrame, passage: int = 50) -> DataFrame:
@@ -202,4 +202,5 @@ def without_repeats(docs: DataFrame, passage: int = 50) -> DataFrame:
     """
     cuts = repeated_passages(docs, passage).where("later and doc_id is not null").groupBy("doc_id")
     cuts = cuts.agg(F.collect_list(F.struct("first_word", "end_word")).alias("cuts"))
-    return docs.join(cuts, "doc_id", "left").select(*docs.columns, "cuts").mapInArrow(_cut, docs.schema)
+    cuts = cuts.withColumnsRenamed({"doc_id": "_cut_id", "cuts": "_cuts"})
+    return docs.join(cuts, docs["doc_id"] == cuts["_cut_id"], "left").drop("_cut_id").mapInArrow(_cut, docs.schema)
