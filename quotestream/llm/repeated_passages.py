@@ -69,7 +69,8 @@ def _suffixes(batches: Iterator[pa.RecordBatch], passage: int, frequent: np.ndar
         same = np.concatenate([[False], whole[order][1:] == whole[order][:-1], [False]])
         state = np.zeros(len(row), np.int8)
         state[order] = np.where(same[:-1], LATER, np.where(same[1:], AGAIN, ALONE))
-        route = np.where(np.isin(anchor, frequent), whole, anchor)
+        # Later copies are settled here and go anywhere, as whole runs.
+        route = np.where(state == LATER, np.uint64(0), np.where(np.isin(anchor, frequent), whole, anchor))
         begin = _run_starts(row, first, route, state)
         head, n = begin[:-1], np.diff(begin)
         travels = np.where(state[head] == LATER, 0, n)
