@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.llm import words
+from quotestream.llm.key_table import KeyTable
 from quotestream.session import work_dir
 
 DEPTH = 5
@@ -27,6 +28,8 @@ DEPTH = 5
 BLOCK_BYTES = 24 << 20
 #: Stands before and behind each text; no UTF-8 text holds it.
 _EDGE = 0xFF
+# A-Z count as a-z, and every blank as a space.
+_SIGNS = np.where(words.NOT_BLANK, words.LOWER, 0x20).astype(np.uint8)
 _END_WORD = np.uint64(1)  # the end of a text as a token
 WORD, RUN = 0, 1
 
@@ -39,7 +42,7 @@ def byte_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     size = np.diff(at)
     text = np.full(len(data) + DEPTH * (len(size) + 1), _EDGE, np.uint8)
     begin = at[:-1] + DEPTH * np.arange(1, len(size) + 1)
-    text[words.repeat_ranges(begin, size)] = data
+    text[words.repeat_ranges(begin, size)] = _SIGNS[data]
     runs = np.zeros(len(text) - DEPTH, np.int64)
     for back in [*range(1, DEPTH + 1), 0]:
         runs <<= 8
@@ -187,14 +190,14 @@ def run_scores(runs: DataFrame) -> DataFrame:
 def _scored(_, block: pa.Table, answers: pa.Table, total: int, distinct: int) -> pa.Table:
     texts = block["text"].combine_chunks()
     kind, key, value = (answers[c].to_numpy() for c in ("kind", "key", "value"))
-    known = {k: (key[here][order], value[here][order]) for k in (WORD, RUN) for here in [kind == k] for order in [np.argsort(key[here])]}
+    known = {k: KeyTable(key[kind == k], value[kind == k]) for k in (WORD, RUN)}
     out = []
     for i, j in words.pieces(words.text_bytes(texts)[1]):
         token, at = _tokens(texts[i:j])
-        count = known[WORD][1][np.searchsorted(known[WORD][0], token)]
+        count = known[WORD][token]
         base = np.add.reduceat(np.log10((count + 1) / (total + distinct + 1)), at[:-1])
         run, run_at = byte_runs(*words.text_bytes(texts[i:j]))
-        score = np.add.reduceat(known[RUN][1][np.searchsorted(known[RUN][0], run)], run_at[:-1])
+        score = np.add.reduceat(known[RUN][run], run_at[:-1])
         n_known = np.add.reduceat((count > 0).astype(np.int64), at[:-1])
         out.append((np.diff(at), n_known, base, score, -score / np.log10(2) / np.diff(run_at)))
     columns = [np.concatenate(x) for x in zip(*out, strict=True)]
@@ -207,7 +210,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     ``docs`` needs doc_id (long) and text. Returns doc_id, held_out, n_tokens,
     n_known, train_tokens, base_score, score and bits_per_byte. ``score`` is the log10 chance of
-    the text's bytes and its end. ``base_score`` is that of its words (A-Z lower-cased) and its end
+    the text's bytes and its end, with A-Z lower-cased and every blank as a space. ``base_score`` is that of its words (A-Z lower-cased) and its end
     as independent tokens with one added to each count; train_tokens is their number in the texts
     learned from, n_known how many of the text's own are among them.
 

@@ -1,0 +1,39 @@
+"""Look up many 64-bit keys at once, in a few steps each however large the table."""
+
+from __future__ import annotations
+
+import numpy as np
+
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+class KeyTable:
+    """Values by distinct integer keys, in an open hash table of arrays."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        bits = max(4, (2 * len(keys)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        owner = np.full(1 << bits, -1, np.int64)
+        waiting, slot = np.arange(len(keys)), self._slots(keys)
+        while len(waiting):
+            free = owner[slot] < 0
+            owner[slot[free]] = waiting[free]
+            left = owner[slot] != waiting
+            waiting, slot = waiting[left], (slot[left] + 1) & self.last
+        self.used = owner >= 0
+        self.keys, self.values = np.zeros(1 << bits, keys.dtype), np.zeros(1 << bits, values.dtype)
+        self.keys[self.used], self.values[self.used] = keys[owner[self.used]], values[owner[self.used]]
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * _SPREAD) >> self.shift).astype(np.int64)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key; KeyError if one isn't there."""
+        slot = self._slots(keys)
+        wrong = np.flatnonzero((self.keys[slot] != keys) | ~self.used[slot])
+        while len(wrong):
+            if not self.used[slot[wrong]].all():
+                raise KeyError("not in the table")
+            slot[wrong] = (slot[wrong] + 1) & self.last
+            wrong = wrong[(self.keys[slot[wrong]] != keys[wrong]) | ~self.used[slot[wrong]]]
+        return self.values[slot]
