@@ -14,8 +14,15 @@ INTEGER_KINDS = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 
 
 def parse(text: Column) -> Column:
-    """Variant of a JSON text; null when the text is not complete JSON."""
-    return F.try_parse_json(text)
+    """Variant of a JSON text; null when the text is not one complete JSON value.
+
+    Spark's parser stops after the first value, so the text is read as the first
+    of two array elements: only then is the second one the end mark. Of repeated
+    keys in an object the last counts (see ``session.prepare``).
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
+    whole = (F.size(both) == 2) & (F.try_variant_get(both[1], "$", "string") == "end")
+    return F.when(whole, both[0])
 
 
 def is_object_text(text: Column) -> Column:

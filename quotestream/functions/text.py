@@ -20,52 +20,61 @@ from pyspark.sql import functions as F
 
 # Veltkamp splitting constant (2**27 + 1) for error-free products of doubles.
 _SPLIT = 134217729.0
-
-# Above this magnitude a double has no digits left to round at these scales.
-_EXACT_LIMIT = 1e15
+_HALF = 2.0**32
 
 
 def with_exact_rounding(df: DataFrame, specs: dict[str, tuple[str, int, bool]]) -> DataFrame:
     """Add ``_r_<name>``: |y| * 10**decimals rounded to an integer on the exact binary value of y.
 
-    ``specs`` maps a name to (column holding y, decimals, ties_even). The product
-    |y|*P is split into p + err exactly (Dekker's algorithm), so the distance to
-    the half-way point has its true sign; only an exact binary tie uses the tie
-    rule (to even, or away from zero). The steps are separate projections so
-    each generated expression stays small.
+    ``specs`` maps a name to (column holding y, decimals, ties_even). |y| falls into its
+    whole part and its fraction without loss. The product fraction * P is split into p + err exactly
+    (Dekker's algorithm), so the distance to the half-way point has its true sign; only
+    an exact binary tie uses the tie rule (to even, or away from zero). The steps are
+    separate projections so each generated expression stays small.
     """
-    stage1, stage2, stage3 = {}, {}, {}
-    for name, (y, decimals, _) in specs.items():
+    stage0, stage1, stage2, stage3 = {}, {}, {}, {}
+    for name, (y, _, _) in specs.items():
         a = F.abs(F.col(y))
-        stage1[f"_p_{name}"] = a * F.lit(float(10**decimals))
-        stage1[f"_c_{name}"] = a * F.lit(_SPLIT)
+        stage0[f"_w_{name}"] = a - a % F.lit(1.0)
+        stage0[f"_f_{name}"] = a % F.lit(1.0)
+    df = df.withColumns(stage0)
+    for name, (_, decimals, _) in specs.items():
+        stage1[f"_p_{name}"] = F.col(f"_f_{name}") * F.lit(float(10**decimals))
+        stage1[f"_c_{name}"] = F.col(f"_f_{name}") * F.lit(_SPLIT)
     df = df.withColumns(stage1)
-    for name, (y, decimals, _) in specs.items():
-        a, c, p = F.abs(F.col(y)), F.col(f"_c_{name}"), F.col(f"_p_{name}")
-        hi = c - (c - a)
+    for name, (_, decimals, _) in specs.items():
+        f, c, p = F.col(f"_f_{name}"), F.col(f"_c_{name}"), F.col(f"_p_{name}")
+        hi = c - (c - f)
         scale = F.lit(float(10**decimals))
-        stage2[f"_e_{name}"] = (a - hi) * scale - (p - hi * scale)
-        stage2[f"_k_{name}"] = F.when(F.abs(F.col(y)) < _EXACT_LIMIT, F.floor(p))
+        stage2[f"_e_{name}"] = (f - hi) * scale - (p - hi * scale)
+        stage2[f"_k_{name}"] = F.floor(p)
     df = df.withColumns(stage2)
-    for name, (_, _, ties_even) in specs.items():
-        p, e, k = F.col(f"_p_{name}"), F.col(f"_e_{name}"), F.col(f"_k_{name}")
+    for name, (_, decimals, ties_even) in specs.items():
+        p, e, k, w = (F.col(f"_{t}_{name}") for t in ("p", "e", "k", "w"))
         d = (p - k - F.lit(0.5)) + e
-        tie_up = (k % 2 == 1) if ties_even else F.lit(True)
-        up = F.when(d > 0, F.lit(True)).when(d < 0, F.lit(False)).otherwise(tie_up)
-        stage3[f"_r_{name}"] = k + F.when(up, F.lit(1)).otherwise(F.lit(0))
+        odd = (k % 2 == 1) if decimals else (w % F.lit(2.0) == 1)
+        up = F.when(d > 0, F.lit(True)).when(d < 0, F.lit(False)).otherwise(odd if ties_even else F.lit(True))
+        rounded = (k + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast("decimal(4,0)")
+        # A long holds either half exactly; a direct cast to decimal would round from 2**53 on.
+        high, low = F.floor(w / F.lit(_HALF)), (w % F.lit(_HALF)).cast("long")
+        high = F.when(w < F.lit(_HALF * 2.0**62), high.cast("decimal(20,0)"))
+        whole = (high * F.lit(int(_HALF)).cast("decimal(10,0)") + low) * F.lit(10**decimals).cast("decimal(4,0)")
+        stage3[f"_r_{name}"] = (whole + rounded).cast("decimal(38,0)")
     df = df.withColumns(stage3)
-    return df.drop(*[f"_{t}_{n}" for n in specs for t in ("p", "c", "e", "k")])
+    return df.drop(*[f"_{t}_{n}" for n in specs for t in ("p", "c", "e", "k", "w", "f")])
 
 
 def fixed_text(df_y: str, name: str, decimals: int, group: bool) -> Column:
     """Text of a value rounded by :func:`with_exact_rounding` ('-' kept for negatives)."""
     y = F.col(df_y)
     r = F.col(f"_r_{name}")
-    unit = 10**decimals
-    whole = F.floor(r / F.lit(unit)) if decimals else r
-    text = F.format_number(whole.cast("decimal(38,0)"), 0) if group else whole.cast("string")
+    digits = r.cast("string")
+    digits = F.lpad(digits, F.greatest(F.length(digits), F.lit(decimals + 1)), F.lit("0"))
+    text = F.substring(digits, F.lit(1), F.length(digits) - decimals)
+    if group:
+        text = F.format_number(text.cast("decimal(38,0)"), 0)
     if decimals:
-        text = F.concat(text, F.lit("."), F.lpad((r % F.lit(unit)).cast("string"), decimals, "0"))
+        text = F.concat(text, F.lit("."), F.right(digits, F.lit(decimals)))
     signed = F.concat(F.when(y < 0, F.lit("-")).otherwise(F.lit("")), text)
     fallback = F.format_number(y, decimals)
     if not group:
@@ -86,10 +95,17 @@ def dollars(x: Column, decimals: int) -> Column:
 
 def plain_number(x: Column) -> Column:
     """Shortest plain decimal spelling without exponent or trailing zeros ('10000000', '0.000123')."""
-    small = x.try_cast("decimal(38,18)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(small, r"0+$", ""), r"\.$", "")
-    big = x.try_cast("decimal(38,0)").cast("string")
-    return F.when(x.isNull() | F.isnan(x), F.lit(None)).otherwise(F.coalesce(stripped, big))
+    text = F.abs(x).cast("string")
+    mantissa, power = F.split_part(text, F.lit("E"), F.lit(1)), F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int")
+    power = F.coalesce(power, F.lit(0))
+    whole, part = F.split_part(mantissa, F.lit("."), F.lit(1)), F.split_part(mantissa, F.lit("."), F.lit(2))
+    # The digits with so many zeros on both sides that the point can move to its place.
+    digits = F.concat(F.repeat(F.lit("0"), -power), whole, part, F.repeat(F.lit("0"), power))
+    point = F.length(whole) + F.greatest(power, F.lit(0))
+    moved = F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))
+    plain = F.regexp_replace(F.regexp_replace(moved, r"\.?0*$", ""), r"^0+(?=\d)", "")
+    signed = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), plain)
+    return F.when(x.isNotNull() & ~F.isnan(x), signed)
 
 
 _UNITS = ((1e12, "T"), (1e9, "B"), (1e6, "M"), (1e3, "K"))

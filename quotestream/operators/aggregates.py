@@ -19,6 +19,9 @@ from quotestream.functions.numbers import (
 )
 from quotestream.schemas import DECIMAL_TEXT_COLUMNS, MEAN_OF, METRIC_COLUMNS
 
+# Before the name of a column, names its exact twin.
+EXACT_OF = "_exact_"
+
 
 def cast_tick_metrics(ticks: DataFrame) -> DataFrame:
     """Read the five decimal text columns of ticks as doubles; bad text becomes null."""
@@ -26,8 +29,9 @@ def cast_tick_metrics(ticks: DataFrame) -> DataFrame:
 
 
 def exact_tick_metrics(ticks: DataFrame) -> DataFrame:
-    """Read the five decimal text columns of ticks as exact decimals, for sums and means."""
-    return ticks.withColumns({c: plain_decimal_to_exact(F.col(c)) for c in DECIMAL_TEXT_COLUMNS})
+    """Read the five decimal text columns of ticks as doubles and, beside them, as exact decimals for sums."""
+    exact = {EXACT_OF + c: plain_decimal_to_exact(F.col(c)) for c in DECIMAL_TEXT_COLUMNS}
+    return cast_tick_metrics(ticks.withColumns(exact))
 
 
 def tick_cast_rejects(ticks: DataFrame) -> DataFrame:
@@ -45,30 +49,34 @@ def tick_cast_rejects(ticks: DataFrame) -> DataFrame:
     )
 
 
-def exact_sum(df: DataFrame, c: str) -> Column:
-    """A sum that does not depend on row order: decimals and integers are summed exactly."""
-    dtype = dict(df.dtypes)[c]
-    if dtype.startswith("decimal"):
-        return F.sum(F.col(c).cast(EXACT_DECIMAL))
-    if dtype in ("bigint", "int", "smallint", "tinyint"):
-        return F.sum(F.col(c).cast("decimal(38,0)"))
-    return F.sum(F.col(c))
+def sum_parts(df: DataFrame, c: str) -> dict[str, Column]:
+    """What a mean needs from the rows of a group.
 
+    ``exact`` is a sum that does not depend on row order. It is null if it would
+    overflow, and ``unfit`` counts values that the exact type can't hold, such as
+    1e20 or 1e-19; ``plain``, the sum of doubles, then takes its place.
+    """
+    dtype, value, twin = dict(df.dtypes)[c], F.col(c), EXACT_OF + c
+    unfit = F.lit(0)
+    if twin in df.columns:
+        exact = F.try_sum(twin)
+        unfit = F.count_if(value.isNotNull() & ~F.coalesce(F.col(twin).cast("double") == value, F.lit(False)))
+    elif dtype in ("bigint", "int", "smallint", "tinyint"):
+        exact = F.try_sum(value.cast("decimal(38,0)"))
+    else:
+        exact = F.try_sum(value)
+    return {"exact": exact, "count": F.count(c), "plain": F.sum(value.cast("double")), "unfit": unfit}
 
-def mean_of_sum(total: Column, count: Column, dtype: str) -> Column:
-    """The mean from an exact sum and a count, rounded to double once for decimals.
 
-    A decimal quotient keeps 18 fractional digits before the single rounding to
-    double; an integer sum is exact as a double below 2**53, so dividing it
-    rounds once as well. Null when the count is zero.
-    """
-    if dtype.startswith("decimal"):
-        return F.try_divide(total, count).cast("double")
-    return F.try_divide(total.cast("double"), count)
+def mean_of_parts(exact: Column, count: Column, plain: Column, unfit: Column) -> Column:
+    """The mean from the parts of :func:`sum_parts`, null when there are no values."""
+    total = exact.try_cast(EXACT_DECIMAL)
+    quotient = F.coalesce(F.try_divide(total, count).cast("double"), F.try_divide(exact.cast("double"), count))
+    return F.when((unfit == 0) & exact.isNotNull(), quotient).otherwise(F.try_divide(plain, count))
 
 
 def _mean(df: DataFrame, c: str) -> Column:
-    return mean_of_sum(exact_sum(df, c), F.count(c), dict(df.dtypes)[c])
+    return mean_of_parts(**sum_parts(df, c))
 
 
 def mean_expressions(df: DataFrame, metrics=METRIC_COLUMNS) -> list[Column]:

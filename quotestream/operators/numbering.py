@@ -4,6 +4,9 @@ A global ``row_number()`` or running sum without ``partitionBy`` moves every row
 into a single partition. These helpers range-partition the rows on the order
 columns, number or sum inside each partition, and add the totals of the
 partitions before it; only one row per partition ever meets in one task.
+
+The partitioned rows are checkpointed: Spark finds the limits of ranges by
+sampling, so a second run of the same plan could cut the rows elsewhere.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotestream.session import checkpoint_root
+
 
 def _parts(df: DataFrame, parts: int | None) -> int:
     if parts:
@@ -26,7 +31,8 @@ def running_offsets(
     ``order`` must be a total order (unique per row) for the result to be exact.
     """
     ordered = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(_parts(df, parts), *ordered).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(_parts(df, parts), *ordered).withColumn("_part", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy("_part").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(size).over(before), F.lit(0)))
     totals = local.groupBy("_part").agg(F.sum(size).alias("_total"))

@@ -1,9 +1,9 @@
 """Jobs over the asset table and the history store, and the full poll ingest.
 
-The ingest store is a folder of Parquet tables, each written per run under
-``run=<n>``: added assets, appended history, quarantined elements, the poll log
-and the quote topic. A run becomes visible only when its commit marker (a
-one-row table under ``_commits``) exists, so a poll's assets and history appear
+The ingest store is a folder of Parquet tables, each written per run and attempt:
+added assets, appended history, quarantined elements, the poll log and the quote
+events. A run becomes visible only when its commit marker (a small table under
+``_commits``) names its folders, so a poll's assets and history appear
 together or not at all. Polls already in a committed run's poll log are skipped,
 so replaying polls stores nothing twice.
 """
@@ -11,6 +11,7 @@ so replaying polls stores nothing twice.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +25,8 @@ from quotestream.plans import ingest as ingest_sql
 from quotestream.plans.ingest import normalized
 from quotestream.schemas import HISTORY_COLUMNS, QUOTES_TOPIC, TICK_SCHEMA
 from quotestream.sources import tables
-from quotestream.sources.folders import batch_path, complete_attempts, read_batches, write_batch, write_new
-from quotestream.sources.topics import write_topic_batch
+from quotestream.sources.folders import read_batches, write_batch, write_new
+from quotestream.sources.topics import topic_batch_written, write_topic_batch
 
 
 class IngestFrames:
@@ -170,8 +171,11 @@ def export_history(spark: SparkSession, history: DataFrame, folder: str, upto_id
     if last is None:
         return ticks.limit(0)
     run = write_batch(ticks, os.path.join(folder, "ticks"), int(after) + 1 if after is not None else 0, session.avro_format(spark))
+    # A retry finds the files of the first complete attempt; rows that came since go with the next run.
+    exported = spark.read.format(session.avro_format(spark)).load(run)
+    last = exported.agg(F.max("id")).first()[0]
     spark.createDataFrame([(int(last),)], "last_id BIGINT").write.mode("append").parquet(state)
-    return spark.read.format(session.avro_format(spark)).load(run)
+    return exported
 
 
 def extract_history(spark: SparkSession, tables_dir: str, after_id=None) -> DataFrame:
@@ -192,36 +196,57 @@ def extract_history(spark: SparkSession, tables_dir: str, after_id=None) -> Data
 class IngestStore:
     """Tables of the ingest store, each readable only through committed runs.
 
-    Each table holds one batch folder per run (see ``sources.folders``); a run
-    counts once its commit marker, a batch of the ``_commits`` table, exists.
+    Every attempt of a run writes new folders. The commit marker, one row for each
+    table with the folder that counts and the run's largest history id, makes them
+    visible together; folders of failed attempts are named nowhere.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.attempt = uuid.uuid4().hex
+        self.written: dict[str, str] = {}
 
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
+    def commits(self) -> dict[int, dict[str, str]]:
+        """For each committed run, the folder of each table."""
+        marks = read_batches(self.spark, self.path("_commits"))
+        runs: dict[int, dict[str, str]] = {}
+        for row in marks.select("run", "table", "path").collect() if marks is not None else []:
+            runs.setdefault(row["run"], {})[row["table"]] = row["path"]
+        return runs
+
     def committed_runs(self) -> list[int]:
-        return sorted(complete_attempts(self.spark, self.path("_commits")))
+        return sorted(self.commits())
+
+    def last_history_id(self) -> int:
+        marks = read_batches(self.spark, self.path("_commits"))
+        return 0 if marks is None else marks.agg(F.max("last_id")).first()[0]
 
-    def write(self, table: str, run: int, df: DataFrame) -> str:
-        return write_batch(df, self.path(table), run)
+    def write(self, table: str, run: int, df: DataFrame) -> DataFrame:
+        """Write a table of this attempt and return it as written."""
+        path = os.path.join(self.path(table), f"run={run:012d}", f"attempt={self.attempt}")
+        self.written[table] = write_new(df, path)
+        return self.spark.read.parquet(path)
 
     def read(self, table: str, runs=None) -> DataFrame | None:
-        committed = self.committed_runs()
-        if runs is not None:
-            committed = [r for r in committed if r in set(runs)]
-        if not committed:
-            return None
-        return read_batches(self.spark, self.path(table), committed)
+        commits = self.commits()
+        paths = [tables[table] for run, tables in sorted(commits.items()) if runs is None or run in set(runs)]
+        return self.spark.read.parquet(*paths) if paths else None
 
-    def run_table(self, table: str, run: int) -> DataFrame:
-        return self.spark.read.parquet(batch_path(self.spark, self.path(table), run))
+    def commit(self, run: int, last_id: int) -> None:
+        rows = [(run, table, path, last_id) for table, path in self.written.items()]
+        marker = self.spark.createDataFrame(rows, "run BIGINT, table STRING, path STRING, last_id BIGINT")
+        write_batch(marker.coalesce(1), self.path("_commits"), run)
 
-    def commit(self, run: int, polls: int) -> None:
-        self.write("_commits", run, self.spark.createDataFrame([(run, polls)], "run BIGINT, polls BIGINT"))
+    def publish(self) -> None:
+        """Send the quote events of committed runs that aren't on the topic yet."""
+        topic = self.path("topic")
+        for run, tables in sorted(self.commits().items()):
+            if not topic_batch_written(self.spark, topic, QUOTES_TOPIC, run):
+                write_topic_batch(self.spark.read.parquet(tables["events"]), topic, QUOTES_TOPIC, run)
 
 
 def ingest_polls_into(spark: SparkSession, polls: DataFrame, dimension: DataFrame, history: DataFrame,
@@ -229,17 +254,19 @@ def ingest_polls_into(spark: SparkSession, polls: DataFrame, dimension: DataFram
     """Ingest ``polls`` into the store as one atomic run and return the appended history rows.
 
     Polls already logged by a committed run are skipped. The run's tables are
-    written first and the commit marker last; a failed run leaves no marker and
-    is overwritten when the same run id is tried again.
+    written first, then the commit marker, then the quote events are published. A
+    run that fails before its marker leaves nothing that counts; events that a
+    failure kept back go out with the next run.
     """
     session.prepare(spark)
     session.checkpoint_root(spark)
     store = IngestStore(spark, store_root)
-    runs = store.committed_runs()
+    runs = store.commits()
     if run is None:
         run = (max(runs) + 1) if runs else 0
     elif run in runs:
-        return store.run_table("history", run)
+        store.publish()
+        return spark.read.parquet(runs[run]["history"])
     logged = store.read("polls")
     if logged is not None:
         polls = polls.join(logged.select("poll_id"), "poll_id", "left_anti")
@@ -247,24 +274,22 @@ def ingest_polls_into(spark: SparkSession, polls: DataFrame, dimension: DataFram
     assets = dimension.select("id", "name", "symbol")
     if added_before is not None:
         assets = assets.unionByName(added_before.select("id", "name", "symbol"))
-    stored_before = store.read("history")
-    max_id = _max_id(history)
-    if stored_before is not None:
-        max_id = max(max_id, _max_id(stored_before))
+    before = max(_max_id(history), store.last_history_id())
 
-    f = ingest_frames(polls, assets, max_id)
+    f = ingest_frames(polls, assets, before)
     counts = I.poll_counts(f.polls, f.normalized)
     poll_log = counts.join(f.decisions.select("poll_id", "outcome", "stored"), "poll_id", "left")
 
     store.write("quarantine", run, I.rejected_quotes(f.normalized))
     store.write("assets", run, f.added.drop("first_seq"))
-    store.write("history", run, f.history)
+    appended = store.write("history", run, f.history)
     store.write("polls", run, poll_log)
     with_quotes = f.decisions.where(F.col("outcome") != "skipped").select("poll_id")
     events = I.quote_messages(I.quotes_as_events(I.poll_position(f.valid.join(with_quotes, "poll_id", "left_semi"))))
-    write_topic_batch(events.select("key", "value"), store.path("topic"), QUOTES_TOPIC, run)
-    store.commit(run, int(store.run_table("polls", run).count()))
-    return store.run_table("history", run)
+    store.write("events", run, events.select("key", "value"))
+    store.commit(run, max(before, _max_id(appended)))
+    store.publish()
+    return appended
 
 
 def ingest_polls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,10 +6,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotestream.plans.warehouse import IngestStore, ingest_polls_into
+from quotestream.schemas import QUOTES_TOPIC
 from quotestream.sources import tables
+from quotestream.sources.topics import read_topic
 from quotestream.streaming.ingest import poll_stream, run_poll_ingest
 
 HISTORY_KEY = ["poll_id", "pos", "id", "cryptocurrency_id", "price", "timestamp"]
@@ -32,6 +35,42 @@ def test_replaying_polls_stores_nothing_twice(spark, sf001):
     assert store.read("polls").count() == polls.count()
 
 
+@pytest.mark.parametrize("stopped_at", ["assets", "history", "events"])
+def test_a_run_that_dies_after_writing_a_table_loses_and_repeats_nothing(spark, sf001, monkeypatch, stopped_at):
+    polls = tables.coin_polls(spark, sf001)
+    dim, hist = tables.assets(spark, sf001), tables.price_history(spark, sf001)
+    expected = rows(ingest_polls_into(spark, polls, dim, hist, tempfile.mkdtemp(prefix="store-")))
+    root = tempfile.mkdtemp(prefix="store-")
+    write = IngestStore.write
+
+    def dies(self, table, run, df):
+        written = write(self, table, run, df)
+        if table == stopped_at:
+            raise InterruptedError
+        return written
+
+    some = [r["poll_id"] for r in polls.select("poll_id").orderBy("poll_id").limit(2).collect()]
+    with monkeypatch.context() as patch:
+        patch.setattr(IngestStore, "write", dies)
+        with pytest.raises(InterruptedError):
+            ingest_polls_into(spark, polls.where(F.col("poll_id").isin(some)), dim, hist, root)
+    assert rows(ingest_polls_into(spark, polls, dim, hist, root)) == expected
+    assert rows(IngestStore(spark, root).read("history")) == expected
+
+
+def test_events_held_back_by_a_failure_go_out_with_the_next_run(spark, sf001, monkeypatch):
+    polls = tables.coin_polls(spark, sf001)
+    dim, hist = tables.assets(spark, sf001), tables.price_history(spark, sf001)
+    root = tempfile.mkdtemp(prefix="store-")
+    with monkeypatch.context() as patch:
+        patch.setattr(IngestStore, "publish", lambda self: (_ for _ in ()).throw(InterruptedError))
+        with pytest.raises(InterruptedError):
+            ingest_polls_into(spark, polls, dim, hist, root)
+    assert ingest_polls_into(spark, polls, dim, hist, root).count() == 0
+    stored = IngestStore(spark, root).read("events").count()
+    assert stored and read_topic(spark, os.path.join(root, "topic"), QUOTES_TOPIC).count() == stored
+
+
 def test_stream_in_batches_with_a_restart_matches_the_batch_job(spark, sf001):
     polls = tables.coin_polls(spark, sf001)
     dim, hist = tables.assets(spark, sf001), tables.price_history(spark, sf001)

@@ -104,13 +104,13 @@ def tick(i, asset, price, ts="2025-01-01 00:00:00"):
 def test_running_means_changelog_across_a_restart(spark):
     work = tempfile.mkdtemp(prefix="means-")
     landing = os.path.join(work, "landing")
-    service = AveragesService(spark, landing, os.path.join(work, "service"))
+    service = AveragesService(spark, landing, os.path.join(work, "service"), files_per_batch=1)
     land(spark, landing, 0, [tick(1, 1, "10.00"), tick(2, 1, "20.00"), tick(3, 2, "5.00")])
     service.run(every=None, sinks=("changelog",))
     land(spark, landing, 1, [tick(4, 1, "60.00", "2024-01-01 00:00:00")])
     service.run(every=None, sinks=("changelog",))
     # A new service object over the same folders is a restart from the checkpoint.
-    restarted = AveragesService(spark, landing, os.path.join(work, "service"))
+    restarted = AveragesService(spark, landing, os.path.join(work, "service"), files_per_batch=1)
     land(spark, landing, 2, [tick(5, 1, "60.00"), tick(6, 3, "bad")])
     restarted.run(every=None, sinks=("changelog",))
     got = sorted((r["batch_id"], r["cryptocurrency_id"], r["avg_price"]) for r in restarted.changelog().collect())
@@ -148,7 +148,7 @@ def test_report_sink_records_empty_batches(spark, caplog):
 
     work = tempfile.mkdtemp(prefix="report-")
     landing = os.path.join(work, "landing")
-    service = AveragesService(spark, landing, os.path.join(work, "service"))
+    service = AveragesService(spark, landing, os.path.join(work, "service"), files_per_batch=1)
     land(spark, landing, 0, [tick(1, 1, "10.00"), tick(2, 2, "5.00")])
     service.run(every=None, sinks=("report",))
     land(spark, landing, 1, [])
