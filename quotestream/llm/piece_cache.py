@@ -10,7 +10,7 @@ import pyarrow as pa
 from quotestream.llm.words import repeat_ranges
 
 #: Pieces kept from one batch to the next in a worker; beyond, it starts anew.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 

@@ -68,7 +68,7 @@ def read_record(data: bytes | memoryview, at: int = 0) -> tuple[int | None, np.n
 def _framed(batches: Iterator[pa.RecordBatch], content: bytes, end_id: int) -> Iterator[pa.RecordBatch]:
     tokenizer = word_tokenizer(content)
     width = "<u2" if max(tokenizer.library.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-    for batch in words.small_batches(batches):
+    for batch in words.small_batches(batches, 4 << 20):
         ids, at = tokenizer.encode(batch["text"])
         ids = np.insert(ids.astype(width), at[1:], end_id)
         at = at + np.arange(len(at))

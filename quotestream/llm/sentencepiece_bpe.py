@@ -196,7 +196,7 @@ def text_encoder(model: bytes) -> TextEncoder:
 def _round_trip(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     encoder = text_encoder(model)
     library = encoder.vocabulary.library
-    for batch in words.small_batches(batches):
+    for batch in words.small_batches(batches, 4 << 20):
         ids, at = encoder.encode(batch["text"])
         inner = np.full(len(ids) + 2 * (len(at) - 1), library.eos_id(), "<u4")
         begin = at[:-1] + 2 * np.arange(len(at) - 1)

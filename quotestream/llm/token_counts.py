@@ -70,7 +70,7 @@ def count_huge(tokenizer: WordTokenizer, text: str, chunk: int = CHUNK, overlap:
 
 def _counted(batches: Iterator[pa.RecordBatch], content: bytes, chunk: int) -> Iterator[pa.RecordBatch]:
     tokenizer = word_tokenizer(content)
-    for batch in words.small_batches(batches):
+    for batch in words.small_batches(batches, 4 << 20):
         n_bytes = np.diff(words.text_bytes(batch["text"])[1])
         huge = np.flatnonzero(n_bytes > chunk)
         texts = batch["text"]
