@@ -69,9 +69,13 @@ def _asked(key: tuple, block: pa.Table) -> pa.Table:
     tables = []
     for kind, parts in found.items():
         keys, n = (np.concatenate(x) for x in zip(*parts, strict=True))
-        distinct, number = np.unique(keys, return_inverse=True)
-        n = np.bincount(number, n, len(distinct)).astype(np.int64)
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        distinct, n = keys[first], np.add.reduceat(n, first)
         tables.append(pa.table({"block": pa.array(np.full(len(n), key[0].as_py(), np.int32)), "kind": pa.array(np.full(len(n), kind, np.int8)), "key": distinct, "n": n}))
+    del found, parts, keys, order, first
+    words.release_memory()
     return pa.concat_tables(tables)
 
 
@@ -200,6 +204,8 @@ def _scored(_, block: pa.Table, answers: pa.Table, total: int, distinct: int) ->
         score = np.add.reduceat(known[RUN][run], run_at[:-1])
         n_known = np.add.reduceat((count > 0).astype(np.int64), at[:-1])
         out.append((np.diff(at), n_known, base, score, -score / np.log10(2) / np.diff(run_at)))
+    del known, kind, key, value
+    words.release_memory()
     columns = [np.concatenate(x) for x in zip(*out, strict=True)]
     names = ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")
     return pa.table({"doc_id": block["doc_id"], "held_out": block["held_out"], **dict(zip(names, columns, strict=True))})

@@ -146,3 +146,9 @@ def small_batches(batches: Iterator[pa.RecordBatch], limit: int = 8 << 20) -> It
     for batch in batches:
         for i, j in pieces(text_bytes(batch["text"])[1], limit):
             yield batch.slice(i, j - i)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers wait for further tasks and would keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
