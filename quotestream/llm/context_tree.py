@@ -159,7 +159,8 @@ def _log_chances(table: pa.Table, upper: dict[int, tuple[np.ndarray, np.ndarray,
         counts = np.where(bits == 1, ones[node], zeros[node])
         own = (counts + 0.5) / (zeros[node] + ones[node] + 1.0)
         chance = own_weight[node] * own + (1 - own_weight[node]) * chance
-    return pa.table({"key": runs, "value": np.log10(chance).reshape(8, -1).sum(0)})
+    # Seven digits are enough of each, and shorter numbers pack better.
+    return pa.table({"key": runs, "value": np.log10(chance).reshape(8, -1).sum(0).astype(np.float32).astype(np.float64)})
 
 
 def _upper_levels(summary: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -233,7 +234,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     blocks = texts.withColumn("block", F.pmod(spread, F.lit(-(-size // BLOCK_BYTES) or 1)).cast("int"))
     folder = work_dir(spark, "text-scores")
     asked = blocks.groupBy("block").applyInArrow(_asked, "block int, kind tinyint, key long, n long")
-    asked.write.parquet(f"{folder}/asked")
+    asked.write.option("compression", "zstd").parquet(f"{folder}/asked")
     asked = spark.read.parquet(f"{folder}/asked")
     counts = asked.groupBy("kind", "key").agg(F.sum("n").alias("n"))
     known = counts.where(f"kind = {WORD}").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
