@@ -239,19 +239,34 @@ def poll_meta(polls: DataFrame) -> DataFrame:
     )
 
 
+def _counted(quotes: DataFrame, *keys: str) -> DataFrame:
+    return quotes.groupBy(*keys).agg(
+        F.count("pos").cast("int").alias("fetched"),
+        F.count_if(is_valid(quotes)).cast("int").alias("valid"),
+    )
+
+
 def poll_counts(polls: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per poll: fetched elements, valid and rejected quotes and an outcome.
 
-    ``quotes`` is :func:`normalize_quotes` output for ``polls``. Counting is a
+    ``quotes`` is stored :func:`normalize_quotes` output for ``polls``. Counting is a
     partial aggregate per poll; the join back to the polls carries only their
     small columns, never the bodies.
     """
-    per_poll = quotes.groupBy("poll_id").agg(
-        F.count(F.lit(1)).cast("int").alias("fetched"),
-        F.count_if(is_valid(quotes)).cast("int").alias("valid"),
-    )
     meta = polls if "body_missing" in polls.columns else poll_meta(polls)
-    counts = meta.join(per_poll, "poll_id", "left").fillna(0, subset=["fetched", "valid"])
+    counts = meta.join(_counted(quotes, "poll_id"), "poll_id", "left")
+    return _with_outcome(counts.fillna(0, subset=["fetched", "valid"]))
+
+
+def poll_counts_in_one_pass(quotes: DataFrame) -> DataFrame:
+    """As :func:`poll_counts`, for quotes that keep a row without ``pos`` for each poll without elements.
+
+    The quotes carry requested_at, http_status and body_missing, so that each body is read once.
+    """
+    return _with_outcome(_counted(quotes, "poll_id", "requested_at", "http_status", "body_missing"))
+
+
+def _with_outcome(counts: DataFrame) -> DataFrame:
     failed = F.col("http_status").isNull() | ~F.col("http_status").between(200, 299) | F.col("body_missing")
     status = (
         F.when(failed, F.lit("fetch failed"))

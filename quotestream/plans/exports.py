@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestream import session
 from quotestream.operators import aggregates
 from quotestream.sources import tables, ticks
-from quotestream.sources.folders import write_new
+from quotestream.sources.folders import write_version
 
 
 def scan_ticks_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,14 +29,15 @@ def scan_ticks_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_result(result: DataFrame, path: str, show: bool = True, rows: int = 20) -> DataFrame:
-    """Preview a result and write it as JSON lines to the new folder ``path``; returns the result as written.
+    """Write a result as JSON lines under ``path``, in place of an earlier one, and preview it; returns it as written.
 
-    The folder must not exist: the job never deletes an earlier result.
+    Each run writes a version of its own and the newest complete one counts
+    (``sources.folders.latest_version``). Nothing in the folder is ever deleted.
     """
+    written = result.sparkSession.read.schema(result.schema).json(write_version(result, path, "json"))
     if show:
-        result.show(rows, truncate=False)
-    write_new(result, path, "json")
-    return result.sparkSession.read.schema(result.schema).json(path)
+        written.show(rows, truncate=False)
+    return written
 
 
 def low_high_job(spark: SparkSession, avro_path: str, output_path: str, show: bool = True) -> DataFrame:

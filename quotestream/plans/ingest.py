@@ -10,7 +10,7 @@ from quotestream import session
 from quotestream.operators import ingest as I
 from quotestream.sources import responses, tables
 from quotestream.sources.folders import write_new
-from quotestream.sources.topics import write_quarantine, write_topic_batch
+from quotestream.sources.topics import write_kafka, write_quarantine, write_topic_batch
 from quotestream.schemas import QUOTES_TOPIC
 
 
@@ -68,14 +68,20 @@ def quotes_as_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.quotes_as_events(_positioned(spark, tables_dir))
 
 
-def publish_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quote event messages, sent to the quote topic and returned as sent."""
+def publish_quotes(spark: SparkSession, tables_dir: str, servers: str | None = None) -> DataFrame:
+    """Quote event messages, sent to the quote topic and returned as sent.
+
+    With ``servers`` they go to Kafka through Spark's Kafka sink, otherwise to a file topic.
+    """
     messages = I.quote_messages(I.quotes_as_events(_positioned(spark, tables_dir)))
     folder = session.work_dir(spark, "quote_topic")
     sent = os.path.join(folder, "sent")
     write_new(messages, sent)
     stored = spark.read.parquet(sent)
-    write_topic_batch(stored.select("key", "value"), folder, QUOTES_TOPIC, 0)
+    if servers:
+        write_kafka(stored, servers, QUOTES_TOPIC)
+    else:
+        write_topic_batch(stored.select("key", "value"), folder, QUOTES_TOPIC, 0)
     return stored
 
 
@@ -84,17 +90,19 @@ def top_by_market_cap(spark: SparkSession, tables_dir: str, n: int = 250) -> Dat
     return I.top_by_market_cap(I.validate_quotes(normalized(_polls(spark, tables_dir))), n)
 
 
+def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    elements = responses.explode_responses(_polls(spark, tables_dir), keep_empty=True)
+    return I.poll_counts_in_one_pass(I.normalize_quotes(elements, keep=("requested_at", "http_status", "body_missing")))
+
+
 def poll_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll: fetched, valid and rejected counts and the outcome."""
-    polls = _polls(spark, tables_dir)
-    counts = I.poll_counts(polls, normalized(polls))
-    return counts.select("poll_id", "fetched", "valid", "rejected", "status")
+    return _counts(spark, tables_dir).select("poll_id", "fetched", "valid", "rejected", "status")
 
 
 def daily_poll_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ingest health: polls by outcome and coins fetched, valid and rejected."""
-    polls = _polls(spark, tables_dir)
-    return I.daily_poll_summary(I.poll_counts(polls, normalized(polls)))
+    return I.daily_poll_summary(_counts(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) for the ingest stages, over the stored tables.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,8 @@ from quotestream import session
 from quotestream.operators import market as V
 from quotestream.operators.numbering import global_row_number
 from quotestream.operators import reports as R
+from quotestream.schemas import QUOTE_FIELDS
 from quotestream.sources import snapshots as S
-from quotestream.sources.folders import write_new
 from quotestream.sources import tables
 
 
@@ -106,25 +104,31 @@ def series_report(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
     return R.series_report(series).select("cryptocurrency_id", "hour_start", "label", "epoch_ms", "axis", "tooltip")
 
 
-def market_table_from_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The market table built from stored history, also written as a snapshot document."""
+def market_table_from_history(spark: SparkSession, tables_dir: str, document_dir: str | None = None) -> DataFrame:
+    """The market table built from stored history, also written as a snapshot document.
+
+    The document goes to the new folder ``document_dir``, or to one under the checkpoint folder.
+    """
     snap = latest_snapshot(spark, tables_dir)
     order = [F.col("market_cap_rank").asc_nulls_last(), F.col("cryptocurrency_id").asc()]
-    placed = global_row_number(snap, order, "place").withColumn("place", F.col("place").cast("int"))
-    out = session.work_dir(spark, "snapshot_document")
-    write_snapshot_document(placed, out)
+    placed = global_row_number(snap, order, "place").withColumn("place", F.col("place").cast("int")).checkpoint()
+    write_snapshot_document(placed, document_dir or session.work_dir(spark, "snapshot_document"))
     report = R.market_report(placed.withColumnRenamed("cryptocurrency_id", "cid"), keys=("cid", "place"))
     return report.withColumnRenamed("cid", "cryptocurrency_id")
 
 
-def write_snapshot_document(placed: DataFrame, path: str) -> None:
-    """Write the dashboard's snapshot document: its coins as JSON lines in rank order."""
+def write_snapshot_document(placed: DataFrame, path: str, coins: int = 10_000) -> None:
+    """Write the dashboard's snapshot document: one JSON object with ``coins`` in rank order and ``last_updated``.
+
+    A market of more than ``coins`` coins goes on in further documents of the same time, so
+    that none outgrows a task. ``snapshot_id`` numbers them from 0.
+    """
     doc_time = placed.agg(F.max("last_updated")).first()[0]
-    coins = placed.select(
-        "place", "name", "symbol", *V.VALUE_COLUMNS, "last_updated",
-        F.lit(doc_time).alias("document_last_updated"),
+    coin = F.struct("place", F.struct(*QUOTE_FIELDS).alias("coin"))
+    documents = placed.groupBy(F.floor((F.col("place") - 1) / coins).alias("snapshot_id")).agg(
+        F.lit(doc_time).alias("last_updated"), F.sort_array(F.collect_list(coin))["coin"].alias("coins")
     )
-    write_new(coins.orderBy("place"), os.path.join(path, "coins"), "json")
+    documents.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 def price_chart_view(spark: SparkSession, tables_dir: str, symbol: str = "BTC", as_of=None) -> DataFrame:

@@ -11,7 +11,7 @@ from quotestream import session
 from quotestream.operators import changelog as C
 from quotestream.plans import averages
 from quotestream.operators import reports as R
-from quotestream.plans.warehouse import export_history
+from quotestream.plans.warehouse import export_history, ingest_frames
 from quotestream.sources import tables
 from quotestream.streaming.averages import AveragesService
 from quotestream.streaming.feed import LiveFeed, message_stream
@@ -87,7 +87,8 @@ def ingest_polls_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     history = store.read("history")
     if history is None:
-        return spark.createDataFrame([], "poll_id BIGINT, pos INT, id BIGINT").limit(0)
+        # Nothing has landed: no rows, with the columns of the history.
+        return ingest_frames(tables.coin_polls(spark, tables_dir).limit(0), tables.assets(spark, tables_dir), 0).history
     return history
 
 

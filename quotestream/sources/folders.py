@@ -23,6 +23,18 @@ def write_new(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     return path
 
 
+def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the newest version under ``root``; earlier versions and other files stay as they are."""
+    return write_new(df, os.path.join(root, f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"), fmt)
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest complete version under ``root``, if any."""
+    jvm, fs = _fs(spark, root)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(os.path.join(root, "version=*", "_SUCCESS")))
+    return max((st.getPath().getParent().toString() for st in found or []), default=None)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

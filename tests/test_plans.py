@@ -63,6 +63,11 @@ def test_flagship_shuffles_once_and_prunes_columns(spark, sf0001):
     assert "partial_sum" in text and "partial_count" in text
 
 
+@pytest.mark.parametrize("job", [ingest.poll_counts, ingest.daily_poll_summary])
+def test_poll_bodies_are_read_once(spark, sf0001, job):
+    assert plan_text(job(spark, sf0001)).count("FileScan") == 1
+
+
 def test_incremental_export_pushes_its_id_filter_to_the_scan(spark, sf0001):
     history = spark.read.parquet(f"{sf0001}/price_history.parquet")
     text = plan_text(warehouse.history_as_ticks(history, after_id=100))

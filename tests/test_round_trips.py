@@ -163,6 +163,41 @@ def test_snapshot_documents_read_from_json(spark):
     assert str(quotes[0]["snapshot_at"]) == "2025-01-01 00:00:05"
 
 
+def test_snapshot_document_of_the_history_reads_back_in_rank_order(spark, sf001, tmp_path):
+    from quotestream.plans import market
+    from quotestream.sources import snapshots
+
+    table = market.market_table_from_history(spark, sf001, str(tmp_path / "document")).collect()
+    documents = snapshots.read_snapshot_documents(spark, str(tmp_path / "document"))
+    assert documents.count() == 1 and documents.first()["last_updated"] is not None
+    coins = sorted(snapshots.snapshot_quotes(documents).collect(), key=lambda q: q["pos"])
+    assert [f"{c['name']} ({c['symbol']})" for c in coins] == [r["label"] for r in sorted(table, key=lambda r: r["place"])]
+
+
+def test_large_markets_go_on_in_further_documents(spark, sf001, tmp_path):
+    from quotestream.plans import market
+    from quotestream.sources import snapshots
+
+    placed = market.latest_snapshot(spark, sf001).limit(25).selectExpr("row_number() over (order by cryptocurrency_id) as place", "*")
+    market.write_snapshot_document(placed, str(tmp_path / "documents"), coins=10)
+    documents = snapshots.read_snapshot_documents(spark, str(tmp_path / "documents")).collect()
+    assert sorted((d["snapshot_id"], len(d["coins"])) for d in documents) == [(0, 10), (1, 10), (2, 5)]
+
+
+def test_a_second_result_replaces_the_first_and_leaves_other_files(spark, tmp_path):
+    from quotestream.plans.exports import write_result
+    from quotestream.sources.folders import latest_version
+
+    folder = tmp_path / "result"
+    folder.mkdir()
+    (folder / "notes.txt").write_text("kept")
+    for value in (1, 2, 2):
+        written = write_result(spark.createDataFrame([(value,)], "x long"), str(folder), show=False)
+        current = spark.read.schema("x long").json(latest_version(spark, str(folder)))
+        assert written.collect() == current.collect() == [(value,)]
+    assert (folder / "notes.txt").read_text() == "kept"
+
+
 def test_incremental_export_runs_cover_every_row_once(spark, sf001):
     import tempfile
 
