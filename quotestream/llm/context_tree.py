@@ -237,6 +237,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     asked.write.option("compression", "zstd").parquet(f"{folder}/asked")
     asked = spark.read.parquet(f"{folder}/asked")
     counts = asked.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counts.write.option("compression", "zstd").parquet(f"{folder}/counts")
+    counts = spark.read.parquet(f"{folder}/counts")
     known = counts.where(f"kind = {WORD}").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
     total, distinct = known[0] or 0, known[1]
     scores = run_scores(counts.where(f"kind = {RUN}").select("key", "n"))
