@@ -169,17 +169,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
     listed once. A benchmark of any size is taken in parts of about PART_BYTES,
     each with its own pass over the documents.
     """
+    found = _searched(docs.select("doc_id", F.col("text").cast("string")), benchmark, window)
+    return found.select("doc_id", "n_words", "hits", F.array_sort(F.array_distinct("items")).alias("items"))
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The rows of ``docs``, with all columns, and n_words, hits and items of each."""
     benchmark = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = -(-size // PART_BYTES) or 1
     none = F.array().cast("array<bigint>"), F.array().cast("array<string>")
-    found = docs.select("doc_id", F.col("text").cast("string"), F.lit(0).cast("long").alias("n_words"),
-                        none[0].alias("hits"), none[1].alias("items"))
+    found = docs.select("*", F.lit(0).cast("long").alias("n_words"), none[0].alias("hits"), none[1].alias("items"))
     for part in range(parts):
         rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).toArrow().combine_chunks()
         items = ItemWindows(rows["item_id"].to_pylist(), rows["text"], window)
         if len(items.size):
-            counted = docs.select(F.col("text").cast("string")).mapInArrow(
+            counted = docs.select("text").mapInArrow(
                 lambda batches, items=items: _counted(batches, items), "number long, count long"
             )
             counts = np.zeros(len(items.known), np.int64)
@@ -188,7 +193,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> D
             items.rarest(counts)
         if len(items.size) or part == 0:
             found = found.mapInArrow(lambda batches, items=items: _found(batches, items), found.schema)
-    return found.select("doc_id", "n_words", "hits", F.array_sort(F.array_distinct("items")).alias("items"))
+    return found
 
 
 def hit_words(hits: str = "hits") -> Column:
@@ -203,7 +208,7 @@ def hit_words(hits: str = "hits") -> Column:
 def without_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs``, with all columns, whose text holds no ``window``-word passage of an item.
 
-    Rows with a null doc_id stay.
+    Each row is judged by its own text, whatever its doc_id.
     """
-    leaks = benchmark_hits(docs, benchmark, window).where("size(hits) > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").cast("string"))
+    return _searched(rows, benchmark, window).where("size(hits) = 0").select("row.*")

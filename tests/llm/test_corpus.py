@@ -129,6 +129,14 @@ def test_leaks_equal_search_of_all_windows(spark, docs, rows, monkeypatch, part)
     assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == {i for i, e in expected.items() if not e[1]}
 
 
+def test_leaks_go_row_by_row(spark):
+    item = "one two three four five six seven eight nine ten"
+    rows = [(None, f"a {item}", 1), (None, "clean", 2), (3, item, 3), (3, "clean too", 4), (4, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hits int")
+    clean = without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert clean.columns == docs.columns and sorted(r["hits"] for r in clean.collect()) == [2, 4, 5]
+
+
 def test_base_scores_equal_counting_and_bytes_are_predicted(docs, rows):
     found = {r["doc_id"]: r for r in score_texts(docs, F.col("doc_id") % 4 == 1).collect()}
     tokens = {i: [*WORD.findall((t or "").translate(LOWER)), None] for i, t, *_ in rows}
