@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quotestream.llm import words
 from quotestream.llm.components import connected_components, local_components
+from quotestream.llm.row_numbers import ROW, numbered
 
 BANDS, ROWS = 24, 4
 #: Signature values compared before each decision to drop or keep a pair.
@@ -80,6 +81,7 @@ def _signed(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
         ends = np.arange(len(size) + 1, dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
             [
+                batch[ROW],
                 batch["doc_id"],
                 pa.array(size, pa.int64()),
                 *(pa.array(x.view(np.int64)) for x in sums),
@@ -88,7 +90,7 @@ def _signed(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
                     pa.binary(), len(size), [None, pa.py_buffer(ends * short.itemsize * BANDS * ROWS), pa.py_buffer(short)]
                 ),
             ],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"],
+            [ROW, "doc_id", "n_shingles", "set_a", "set_b", "bands", "signature"],
         )
 
 
@@ -214,18 +216,36 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
     smallest doc_id that links lead to, its own included) and kept (it is that one).
 
     A text without words is linked with nothing. A null doc_id has a null
-    component, names no component, and is kept. Repeated doc_ids stay as rows.
+    component, names no component, and is kept. Repeated doc_ids stay as rows, each
+    linked by its own text.
     """
-    found = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    grouped = _grouped(numbered(docs.select("doc_id", "text")), percent, shingle_words)
+    component = F.coalesce("first.doc_id", "doc_id")
+    return grouped.select(
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
+    )
+
+
+def _grouped(rows: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+    """For numbered rows: number, doc_id, n_shingles and ``first``, the doc_id and number of their group's first row.
+
+    ``first`` is null for a text without words and for a null doc_id.
+    """
+    texts = rows.select(ROW, F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    found = texts.mapInArrow(
         lambda batches: _signed(batches, shingle_words),
-        "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary",
+        f"{ROW} long, doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature binary",
     )
     found = found.checkpoint()
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = (
         found.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*same_set)
-        .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+        .agg(F.min(F.struct("doc_id", ROW)).alias("first"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+        .withColumn("node", F.col(f"first.{ROW}"))
         .checkpoint()
     )
     in_bands = classes.select("node", F.explode("bands").alias("band"))
@@ -235,28 +255,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5)
         lambda batches: _maybe_linked(batches, threshold), "a long, b long"
     )
     families = connected_components(maybe)
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string"))
     members = _meet(families, "component").select("group", "node")
-    with_text = members.join(texts, "node").dropDuplicates(["group", "node"]).select("group", "node", "text")
+    with_text = members.join(texts.withColumnRenamed(ROW, "node"), "node").select("group", "node", "text")
     links = _by_group(with_text).mapInArrow(lambda batches: _linked(batches, shingle_words, percent), "a long, b long")
     joined = connected_components(links)
-    named = classes.join(joined, "node", "left").select(*same_set, F.coalesce("component", "node").alias("component_id"))
-    whole = found.select("doc_id", *same_set).join(named, same_set, "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    component = F.when(F.col("doc_id").isNotNull(), component)
-    return whole.select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"),
-    )
+    named = classes.join(joined, "node", "left").select(*same_set, "first", F.coalesce("component", "node").alias("component"))
+    firsts = named.groupBy("component").agg(F.min("first").alias("first"))
+    named = named.drop("first").join(firsts, "component").drop("component")
+    whole = found.select(ROW, "doc_id", *same_set).join(named, same_set, "left")
+    return whole.select(ROW, "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("first"))
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, with all columns, less all but the first document (by doc_id) of each group.
+    """The rows of ``docs``, with all columns, less all but the first row (by doc_id) of each group.
 
-    Rows with a null doc_id stay. Of rows with the same doc_id and text, one stays.
+    Rows with a null doc_id are in no group. Of rows with the same doc_id and text, one stays.
     """
-    groups = near_duplicates(docs, percent)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = numbered(docs)
+    copies = _grouped(rows, percent, 5).where(f"{ROW} != first.{ROW}").select(ROW)
+    # Rows that no group takes in: only here can the same doc_id and text still come again.
+    bare = rows.where(F.col("doc_id").isNull() | ~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))
+    again = bare.select(ROW).join(bare.groupBy("doc_id", "text").agg(F.min(ROW).alias(ROW)), ROW, "left_anti")
+    return rows.join(copies.union(again), ROW, "left_anti").select(*docs.columns)

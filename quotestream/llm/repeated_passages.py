@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.llm import words
+from quotestream.llm.row_numbers import ROW, numbered
 
 ANCHOR_WORDS = 8
 #: An anchor with over this share of a sample's retained suffixes is dealt passage by passage.
@@ -60,12 +61,12 @@ def anchored_passages(texts: pa.Array, passage: int) -> tuple[np.ndarray, ...]:
 def _suffixes(batches: Iterator[pa.RecordBatch], passage: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each run of passages with one anchor; ``state`` says what is known of them so far."""
     for batch in words.small_batches(batches):
-        batch = batch.sort_by("doc_id")
+        batch = batch.sort_by([("doc_id", "ascending"), (ROW, "ascending")])
         row, first, whole, anchor = anchored_passages(batch["text"], passage)
         if not len(row):
             continue
-        doc_id = batch["doc_id"].to_numpy()
-        order = np.argsort(whole, kind="stable")  # equal passages stay in order of doc_id and place
+        doc_id, number = batch["doc_id"].to_numpy(), batch[ROW].to_numpy()
+        order = np.argsort(whole, kind="stable")  # equal passages stay in order of doc_id, row and place
         same = np.concatenate([[False], whole[order][1:] == whole[order][:-1], [False]])
         state = np.zeros(len(row), np.int8)
         state[order] = np.where(same[:-1], LATER, np.where(same[1:], AGAIN, ALONE))
@@ -80,12 +81,13 @@ def _suffixes(batches: Iterator[pa.RecordBatch], passage: int, frequent: np.ndar
             [
                 pa.array(np.where(state[head] == LATER, whole[head] + first[head].astype(np.uint64), route[head]).view(np.int64)),
                 pa.array(doc_id[row[head]]),
+                pa.array(number[row[head]]),
                 pa.array(first[head]),
                 pa.array(n),
                 pa.array(state[head]),
                 pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(ends), pa.py_buffer(body)]),
             ],
-            ["route", "doc_id", "first", "n", "state", "hashes"],
+            ["route", "doc_id", ROW, "first", "n", "state", "hashes"],
         )
 
 
@@ -104,8 +106,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [b for b in batches if b.num_rows]
     if not parts:
         return
-    table = pa.Table.from_batches(parts).sort_by([("doc_id", "ascending"), ("first", "ascending")]).combine_chunks()
-    doc_id, start, n, state = (table[c].to_numpy() for c in ("doc_id", "first", "n", "state"))
+    table = pa.Table.from_batches(parts).sort_by([(c, "ascending") for c in ("doc_id", ROW, "first")]).combine_chunks()
+    doc_id, number, start, n, state = (table[c].to_numpy() for c in ("doc_id", ROW, "first", "n", "state"))
     data, at = words.text_bytes(table["hashes"])
     whole, travels = np.frombuffer(data, np.uint64), np.diff(at) // 8
     owner = np.repeat(np.arange(len(n)), travels)
@@ -121,11 +123,12 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(
         [
             pa.array(np.concatenate([doc_id[owner[head]], doc_id[settled]])),
+            pa.array(np.concatenate([number[owner[head]], number[settled]])),
             pa.array(np.concatenate([place[head], start[settled]])),
             pa.array(np.concatenate([np.diff(begin), n[settled]])),
             pa.array(np.concatenate([later[head], np.ones(settled.sum(), bool)])),
         ],
-        ["doc_id", "first", "n", "later"],
+        ["doc_id", ROW, "first", "n", "later"],
     )
 
 
@@ -151,31 +154,38 @@ def repeated_passages(docs: DataFrame, passage: int = 50) -> DataFrame:
     ``docs`` needs ``doc_id`` (long) and ``text``. Words are runs of anything but
     white space; A-Z count as a-z. Returns rows (doc_id, first_word, end_word,
     later), words counted from 0 and the end not included. ``later`` tells spans
-    that have an earlier copy (by doc_id, then place) from the earliest copies;
-    without the later ones, one copy of each passage stays.
+    that have an earlier copy (by doc_id, then row, then place) from the earliest
+    copies; without the later ones, one copy of each passage stays. Rows that
+    share a doc_id have spans of their own.
 
     Documents with fewer words, empty and null texts have no spans. Rows with a
     null doc_id count as the last ones and are returned with a null doc_id.
     Passages are compared by 64-bit hashes.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id"), F.col("text").cast("string"))
+    spans = _spans(numbered(docs.select("doc_id", "text")), passage)
+    return spans.select(F.nullif("doc_id", F.lit(_LAST)).alias("doc_id"), "first_word", "end_word", "later")
+
+
+def _spans(rows: DataFrame, passage: int) -> DataFrame:
+    """The spans of numbered rows, with the number of the row that each lies in."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc_id")
+    texts = rows.select(doc_id, ROW, F.col("text").cast("string"))
     frequent = frequent_anchors(texts, passage)
     suffixes = texts.mapInArrow(
         lambda batches: _suffixes(batches, passage, frequent),
-        "route long, doc_id long, first long, n long, state tinyint, hashes binary",
+        f"route long, doc_id long, {ROW} long, first long, n long, state tinyint, hashes binary",
     )
-    runs = suffixes.repartition("route").mapInArrow(_compared, "doc_id long, first long, n long, later boolean")
-    by_place = Window.partitionBy("doc_id", "later").orderBy("first")
+    runs = suffixes.repartition("route").mapInArrow(_compared, f"doc_id long, {ROW} long, first long, n long, later boolean")
+    by_place = Window.partitionBy("doc_id", ROW, "later").orderBy("first")
     end = F.col("first") + F.col("n") + F.lit(passage - 1)
     reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
-        runs.select("doc_id", "later", "first", end.alias("end"))
+    return (
+        runs.select("doc_id", ROW, "later", "first", end.alias("end"))
         .withColumn("apart", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("apart").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("doc_id", "later", "span")
+        .groupBy("doc_id", ROW, "later", "span")
         .agg(F.min("first").alias("first_word"), F.max("end").alias("end_word"))
     )
-    return spans.select(F.nullif("doc_id", F.lit(_LAST)).alias("doc_id"), "first_word", "end_word", "later")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,9 +209,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(docs: DataFrame, passage: int = 50) -> DataFrame:
     """``docs`` with every later copy of a repeated passage cut out of ``text``; all rows and columns stay.
 
-    Rows with a null doc_id stay as they are.
+    Every row is cut by its own spans, also where rows share a doc_id or have none.
     """
-    cuts = repeated_passages(docs, passage).where("later and doc_id is not null").groupBy("doc_id")
-    cuts = cuts.agg(F.collect_list(F.struct("first_word", "end_word")).alias("cuts"))
-    cuts = cuts.withColumnsRenamed({"doc_id": "_cut_id", "cuts": "_cuts"})
-    return docs.join(cuts, docs["doc_id"] == cuts["_cut_id"], "left").drop("_cut_id").mapInArrow(_cut, docs.schema)
+    rows = numbered(docs)
+    cuts = _spans(rows, passage).where("later").groupBy(ROW).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cuts"))
+    return rows.join(cuts, ROW, "left").select(*docs.columns, "_cuts").mapInArrow(_cut, docs.schema)

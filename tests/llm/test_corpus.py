@@ -103,6 +103,26 @@ def test_one_copy_of_each_passage_stays(docs):
     assert first == docs.where("doc_id = 0").first()["text"]
 
 
+def test_rows_that_share_a_doc_id_are_cut_each_by_its_own_spans(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
+    texts = [(1, passage), (1, passage), (2, f"short {other}"), (2, f"{other} {other} end"), (2, "few words"), (None, f"{passage} tail")]
+    once = without_repeats(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1))
+    found = sorted((r["doc_id"] or 9, " ".join(r["text"].split())) for r in once.collect())
+    assert found == sorted([(1, passage), (1, ""), (2, f"short {other}"), (2, "end"), (2, "few words"), (9, "tail")])
+
+
+def test_rows_that_share_a_doc_id_are_linked_each_by_its_own_text(spark):
+    one, two = ([f"{c}{i}" for i in range(100)] for c in "ab")
+    near = [" ".join([*x[:-1], "changed"]) for x in (one, two)]
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (3, near[0]), (4, near[1]), (7, near[1])]
+    rows += [(8, " \n"), (8, " \n"), (8, None), (8, None), (None, near[0]), (None, near[0])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = N.near_duplicates(docs).where("doc_id < 8").collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == [(3, 3), (4, 4), (5, 3), (5, 4), (7, 4)]
+    kept = [tuple(r) for r in N.without_near_duplicates(docs).collect()]
+    assert len(kept) == 5 and set(kept) == {(3, near[0]), (4, near[1]), (8, " \n"), (8, None), (None, near[0])}
+
+
 @pytest.mark.parametrize("part", [4 << 20, 300])  # the benchmark at once, and in several parts
 def test_leaks_equal_search_of_all_windows(spark, docs, rows, monkeypatch, part):
     monkeypatch.setattr("quotestream.llm.decontamination.PART_BYTES", part)
