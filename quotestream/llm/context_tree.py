@@ -23,13 +23,11 @@ from quotestream.llm import words
 from quotestream.llm.key_table import KeyTable
 from quotestream.session import work_dir
 
-DEPTH = 5
+DEPTH = 6
 #: Text that a task scores at once, about.
 BLOCK_BYTES = 24 << 20
 #: Stands before and behind each text; no UTF-8 text holds it.
 _EDGE = 0xFF
-# A-Z count as a-z, and every blank as a space.
-_SIGNS = np.where(words.NOT_BLANK, words.LOWER, 0x20).astype(np.uint8)
 _END_WORD = np.uint64(1)  # the end of a text as a token
 WORD, RUN = 0, 1
 
@@ -42,7 +40,7 @@ def byte_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     size = np.diff(at)
     text = np.full(len(data) + DEPTH * (len(size) + 1), _EDGE, np.uint8)
     begin = at[:-1] + DEPTH * np.arange(1, len(size) + 1)
-    text[words.repeat_ranges(begin, size)] = _SIGNS[data]
+    text[words.repeat_ranges(begin, size)] = words.LOWER[data]
     runs = np.zeros(len(text) - DEPTH, np.int64)
     for back in [*range(1, DEPTH + 1), 0]:
         runs <<= 8
@@ -180,7 +178,7 @@ def _upper_levels(summary: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray,
 def run_scores(runs: DataFrame) -> DataFrame:
     """key and value, the log10 chance of its last byte, for a table of all byte runs (key, n).
 
-    Runs meet by their two nearest bytes, at most 65,536 groups of at most 256**4 runs each.
+    Runs meet by their two nearest bytes, at most 65,536 groups of at most 256**5 runs each.
     """
     near = runs.withColumn("near", F.shiftright("key", 8 * (DEPTH - 1)))
     summary = near.groupBy("near").applyInArrow(_summary, "node long, zeros double, ones double, weighted double")
@@ -217,7 +215,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     ``docs`` needs doc_id (long) and text. Returns doc_id, held_out, n_tokens,
     n_known, train_tokens, base_score, score and bits_per_byte. ``score`` is the log10 chance of
-    the text's bytes and its end, with A-Z lower-cased and every blank as a space. ``base_score`` is that of its words (A-Z lower-cased) and its end
+    the text's bytes and its end, with A-Z lower-cased. ``base_score`` is that of its words (A-Z lower-cased) and its end
     as independent tokens with one added to each count; train_tokens is their number in the texts
     learned from, n_known how many of the text's own are among them.
 

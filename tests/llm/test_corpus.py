@@ -170,6 +170,14 @@ def test_base_scores_equal_counting_and_bytes_are_predicted(docs, rows):
     assert held_out and all(0 < r["bits_per_byte"] < 4 for r in held_out)
 
 
+def test_scores_heed_line_breaks_and_the_sixth_byte_back(spark):
+    learned = ["a-----1", "b-----2", "one\ntwo"] * 20
+    asked = ["a-----1", "a-----2", "one\ntwo", "one two"]
+    docs = spark.createDataFrame(list(enumerate([*asked, *learned])), "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < len(asked)).collect()}
+    assert score[0] > score[1] + 0.5 and score[2] > score[3] + 0.5
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert N.near_duplicates(none).isEmpty()
