@@ -1,12 +1,11 @@
-"""Find passages that documents share, by sparse suffixes.
-
-Of all suffixes of a text, those at minimisers stay: the places where a short run
-of words has the smallest hash among its neighbours. The choice rests on content
-alone, so wherever a passage of ``passage`` words comes again, the same places in
-it stay. Each retained suffix carries the hashes of the passages that it anchors,
-to its left and right. Suffixes with the same anchor meet in one partition, where
-these are sorted and neighbours are compared; runs of equal neighbours extend
-the match to the left and right as far as the texts agree.
+"""Find passages that documents share, by the hashes of all their windows.
+
+Every run of ``passage`` words in every text is hashed, and equal hashes are the
+matches. The smallest hash of a short run of words within a window, its anchor,
+says in which partition it is compared: it rests on content alone, so equal
+windows have equal anchors, and neighbouring windows mostly share one and travel
+together. There the hashes are sorted and neighbours compared; consecutive
+windows that come again are joined into spans.
 
 A passage that comes several times within a batch of documents travels once. An
 anchor that is frequent in a sample of the corpus is not kept together: its
