@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 # name is not registered.
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
+#: ``maxFileAge`` of all file streams: more than any two file times lie apart, so no file is too old to be read.
+ANY_FILE_AGE = "100000000d"
+
 _avro_format: str | None = None
 
 

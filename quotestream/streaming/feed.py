@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quotestream import session
 from quotestream.operators import messages as M
 from quotestream.sources.folders import batch_path, complete_attempts, read_batches, write_batch
 from quotestream.sources.topics import read_kafka_stream
@@ -36,7 +37,7 @@ FEED_COLUMNS = ("topic", "partition", "offset", "timestamp") + M.AVERAGE_FIELDS
 def message_stream(spark: SparkSession, folder: str, name_glob: str | None = None) -> DataFrame:
     """Topic records landed as Parquet files in ``folder`` (optionally only files matching
     ``name_glob``), read as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "3650d").option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", session.ANY_FILE_AGE).option("recursiveFileLookup", "true")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)

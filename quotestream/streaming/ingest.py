@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from quotestream import session
 from quotestream.plans.warehouse import IngestStore, ingest_polls_into
 
 POLL_SCHEMA = T.StructType(
@@ -29,7 +30,7 @@ POLL_SCHEMA = T.StructType(
 def poll_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
     """Polls landed as Parquet files in ``folder`` (optionally only files matching ``name_glob``)."""
-    reader = spark.readStream.schema(POLL_SCHEMA).option("maxFileAge", "3650d").option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(POLL_SCHEMA).option("maxFileAge", session.ANY_FILE_AGE).option("recursiveFileLookup", "true")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if files_per_batch:

@@ -39,7 +39,7 @@ SNAPSHOT_SCHEMA = T.StructType(
 
 
 def snapshot_stream(spark: SparkSession, folder: str, name_glob: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFileAge", "3650d").option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFileAge", session.ANY_FILE_AGE).option("recursiveFileLookup", "true")
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.parquet(folder)

@@ -143,6 +143,21 @@ def test_streams_read_tables_stored_as_files_or_folders(spark, sf0001):
     assert [r["offset"] for r in as_folder] == [r["offset"] for r in as_file]
 
 
+def test_a_file_dated_1970_is_read_after_newer_ones(spark):
+    from quotestream.streaming.ingest import POLL_SCHEMA, poll_stream
+
+    folder, work = tempfile.mkdtemp(prefix="polls-"), tempfile.mkdtemp(prefix="polls-read-")
+    for poll in (1, 2):
+        row = tuple(poll if f.name == "poll_id" else None for f in POLL_SCHEMA)
+        spark.createDataFrame([row], POLL_SCHEMA).coalesce(1).write.parquet(f"{folder}/{poll}")
+        if poll == 2:
+            for name in os.listdir(f"{folder}/2"):
+                os.utime(f"{folder}/2/{name}", (86400, 86400))
+        stream = poll_stream(spark, folder).writeStream.option("checkpointLocation", f"{work}/state")
+        stream.trigger(availableNow=True).start(f"{work}/out", format="parquet").awaitTermination()
+    assert sorted(r["poll_id"] for r in spark.read.parquet(f"{work}/out").collect()) == [1, 2]
+
+
 def test_report_sink_records_empty_batches(spark, caplog):
     import logging
 
