@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from quotestream.llm.decontamination import benchmark_hits, hit_words
 from quotestream.llm.chat_format import format_conversations, read_learned, read_turns
 from quotestream.llm.context_tree import score_texts
+from quotestream.llm.conversation_repair import repair_conversations
+from quotestream.llm.filter_audit import filter_interactions
 from quotestream.llm.language_id import fit_language_models, identify_languages
 from quotestream.llm.near_duplicates import near_duplicates
 from quotestream.llm.nearest_vectors import top_inner_products
+from quotestream.llm.quality_rules import quality_verdicts
 from quotestream.llm.record_files import read_index, write_records
 from quotestream.llm.repeated_passages import repeated_passages
 from quotestream.llm.sentencepiece_bpe import encode_and_decode
@@ -131,3 +134,20 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         _read_back,
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the base rules and the cutoffs proven on the labelled ones of their language."""
+    return quality_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, its cheapest repair, and a checksum of the repaired turns."""
+    said = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    found = repair_conversations(turns, conversations)
+    return found.withColumn("repaired_sha256", F.sha2(F.array_join(said, "\n"), 256)).drop("repaired")
+
+
+def filter_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in every order."""
+    return filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

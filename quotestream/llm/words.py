@@ -18,6 +18,7 @@ PIECE_BYTES = 2 << 20
 # Only A-Z change; all other bytes, those of other alphabets too, stay.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_IT_IS = np.arange(256, dtype=np.uint8)
 
 # Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 NOT_BLANK = np.ones(256, bool)
@@ -96,13 +97,16 @@ def word_spans(data: np.ndarray, at: np.ndarray, inside: np.ndarray) -> tuple[np
     return np.flatnonzero(start), np.flatnonzero(end)
 
 
-def words(column: pa.Array, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of every text, A-Z lower-cased, and the n + 1 places where the texts begin and end."""
+def words(column: pa.Array, is_word: np.ndarray, fold: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of every text and the n + 1 places where the texts begin and end.
+
+    ``fold`` says as which byte each byte counts; A-Z are a-z by default.
+    """
     data, at = text_bytes(column)
     found, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for i, j in pieces(at):
         rows = at[i : j + 1] - at[i]
-        text = LOWER[data[at[i] : at[j]]]
+        text = fold[data[at[i] : at[j]]]
         inside = is_word[text]
         start, end = word_spans(text, rows, inside)
         counts.append(np.diff(np.searchsorted(start, rows)))
