@@ -96,3 +96,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-supported file system."""
     jpath, fs = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with those above it, unless it exists."""
+    jpath, fs = _fs(spark, path)
+    fs.mkdirs(jpath)
