@@ -17,12 +17,15 @@ def parse(text: Column) -> Column:
     """Variant of a JSON text; null when the text is not one complete JSON value.
 
     Spark's parser stops after the first value, so the text is read as the first
-    of two array elements: only then is the second one the end mark. Of repeated
-    keys in an object the last counts (see ``session.prepare``).
+    of two array elements: only then is the second one the end mark, a hash that no
+    text can hold of itself. Of repeated keys in an object the last counts (see
+    ``session.prepare``).
     """
-    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
-    whole = (F.size(both) == 2) & (F.try_variant_get(both[1], "$", "string") == "end")
-    return F.when(whole, both[0])
+    mark = F.md5(text.cast("binary"))
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$", "array<variant>")
+    # Inside the function the parsed array is a value; written out, it would be parsed for each use.
+    whole = F.transform(F.array(both), lambda b: F.when((F.size(b) == 2) & (F.try_variant_get(b[1], "$", "string") == mark), b[0]))
+    return whole[0]
 
 
 def is_object_text(text: Column) -> Column:

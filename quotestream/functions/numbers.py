@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 # Infinity are not numbers under this rule.
 PLAIN_DECIMAL = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 
-# Numeric text as a quote feed may send it: a plain decimal, a leading or
-# trailing point, and an optional exponent ("9.7e-05").
-FEED_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Numeric text as a quote feed may send it, without white space around: a plain
+# decimal, a leading or trailing point, and an optional exponent ("9.7e-05").
+FEED_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-BLANK = r"^\s*$"
+# White space of any kind, non-breaking spaces and the byte order mark included.
+SPACE = r"[\s\x0B\x{85}\p{Z}\x{FEFF}]"
+
+
+def stripped(text: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(text, f"^{SPACE}+|{SPACE}+$", "")
 
 
 def plain_decimal_to_double(text: Column) -> Column:

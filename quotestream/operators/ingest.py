@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.functions import json as J
-from quotestream.functions.numbers import BLANK, FEED_NUMBER
+from quotestream.functions.numbers import FEED_NUMBER, stripped
 from quotestream.functions.rows import keep_where
 from quotestream.schemas import QUOTES_TOPIC
 
@@ -57,10 +57,8 @@ ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}(:
 def _number(fv: Column, k: Column) -> Column:
     """Coerce one JSON value to double: numbers as is; null, '' and blank text as 0;
     numeric text as its value; absent, other text, objects and booleans as null."""
-    text = J.as_string(fv)
-    from_text = F.when(text.rlike(BLANK), F.lit(0.0)).when(
-        text.rlike(FEED_NUMBER), F.trim(text).try_cast("double")
-    )
+    text = stripped(J.as_string(fv))
+    from_text = F.when(text == "", F.lit(0.0)).when(text.rlike(FEED_NUMBER), text.try_cast("double"))
     return (
         F.when(k.rlike(J.NUMBER_KINDS), J.as_double(fv))
         .when(k == "STRING", from_text)
@@ -147,15 +145,16 @@ CONFORM_ORDER = (
 def conform_history(valid: DataFrame) -> DataFrame:
     """Round valid quotes to the stored types and name the first value the store would refuse.
 
-    Decimal casts round half away from zero and give null on overflow; whole
-    numbers are rounded the same way before an overflow-checked cast.
+    Decimal casts round the shortest spelling half away from zero and give null on
+    overflow. Whole numbers go through a decimal too: as a double, 2**63 would pass for
+    the greatest bigint.
     """
     typed = {}
     for c in CONFORM_ORDER:
         if c in _DECIMALS:
             typed[c] = F.col(c).try_cast(_DECIMALS[c][0])
         elif c in _WHOLE:
-            typed[c] = F.round(F.col(c), 0).try_cast(_WHOLE[c])
+            typed[c] = F.col(c).try_cast("decimal(38,0)").try_cast(_WHOLE[c])
         elif c == "timestamp":
             typed[c] = F.col("last_updated").try_cast("timestamp_ntz")
         else:

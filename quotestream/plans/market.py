@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,18 +119,18 @@ def market_table_from_history(spark: SparkSession, tables_dir: str, document_dir
     return report.withColumnRenamed("cid", "cryptocurrency_id")
 
 
-def write_snapshot_document(placed: DataFrame, path: str, coins: int = 10_000) -> None:
-    """Write the dashboard's snapshot document: one JSON object with ``coins`` in rank order and ``last_updated``.
+def write_snapshot_document(placed: DataFrame, path: str) -> None:
+    """Write the dashboard's snapshot document: one JSON object with ``last_updated`` and ``coins`` in rank order.
 
-    A market of more than ``coins`` coins goes on in further documents of the same time, so
-    that none outgrows a task. ``snapshot_id`` numbers them from 0.
+    The coins are written one after the other into one line, so no task holds the
+    whole document however large the market is.
     """
     doc_time = placed.agg(F.max("last_updated")).first()[0]
-    coin = F.struct("place", F.struct(*QUOTE_FIELDS).alias("coin"))
-    documents = placed.groupBy(F.floor((F.col("place") - 1) / coins).alias("snapshot_id")).agg(
-        F.lit(doc_time).alias("last_updated"), F.sort_array(F.collect_list(coin))["coin"].alias("coins")
-    )
-    documents.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    coin = F.to_json(F.struct(*QUOTE_FIELDS), {"ignoreNullFields": "false"})
+    lines = placed.select("place", F.concat(F.when(F.col("place") > 1, ",").otherwise(""), coin).alias("line"))
+    head = f'{{"snapshot_id":0,"last_updated":{json.dumps(doc_time)},"coins":['
+    ends = placed.sparkSession.createDataFrame([(0, head), (2**31 - 1, "]}")], "place int, line string")
+    lines.union(ends).coalesce(1).sortWithinPartitions("place").select("line").write.mode("errorifexists").option("lineSep", " ").text(path)
 
 
 def price_chart_view(spark: SparkSession, tables_dir: str, symbol: str = "BTC", as_of=None) -> DataFrame:

@@ -10,6 +10,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from quotestream.functions import json as J
 from quotestream.operators import ingest as I
 from quotestream.operators import warehouse as W
 from quotestream.sources import responses
@@ -159,3 +160,28 @@ def test_violation_aborts_the_whole_poll(spark):
     valid = I.validate_quotes(I.normalize_quotes(responses.explode_responses(df)))
     decisions = {r["poll_id"]: (r["outcome"], r["stored"]) for r in W.commit_polls(df, I.conform_history(valid)).collect()}
     assert decisions == {1: ("aborted", 0), 2: ("committed", 1), 3: ("skipped", 0)}
+
+
+def test_numbers_beside_any_white_space(spark):
+    """Made-up texts with non-breaking spaces, a byte order mark and blanks only."""
+    texts = [" 1.5 ", "﻿2e1", "   ", "", "1 5", "x"]
+    body = json.dumps([{"id": "a", "current_price": t} for t in texts])
+    polls = spark.createDataFrame([(1, 200, body)], "poll_id long, http_status int, body string")
+    found = I.normalize_quotes(responses.explode_responses(polls.withColumn("requested_at", F.localtimestamp())))
+    assert [r["price"] for r in found.orderBy("pos").collect()] == [1.5, 20.0, 0.0, 0.0, None, None]
+
+
+def test_the_first_whole_number_beyond_bigint_is_a_violation(spark):
+    columns = {c: F.lit(1.0) for c in I.NUMBER_FIELDS}
+    row = spark.range(1).select(F.lit(1).alias("poll_id"), F.lit(0).alias("pos"), F.lit("n").alias("name"), F.lit("s").alias("symbol"), F.lit("2026-01-01 00:00:00").alias("last_updated"), *(v.alias(c) for c, v in columns.items()))
+    for cap, violation in ((2.0**63, "market_cap"), (9.2e18, None), (2.5, None)):
+        found = I.conform_history(row.withColumn("market_cap", F.lit(cap))).first()
+        assert found["violation"] == violation
+    assert found["market_cap"] == 3
+
+
+def test_a_body_that_imitates_the_end_mark_is_refused(spark):
+    """The texts are made up to fool the parser."""
+    texts = ['[{"a":1}],"end"] junk', '[1],"x"]', '[1] 2', '[{"a":1}]', " 7 ", None, ""]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", J.to_text(J.parse(F.col("t"))).alias("v"))
+    assert [r["v"] for r in found.orderBy("i").collect()] == [None, None, None, '[{"a":1}]', "7", None, None]

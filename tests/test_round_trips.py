@@ -174,14 +174,21 @@ def test_snapshot_document_of_the_history_reads_back_in_rank_order(spark, sf001,
     assert [f"{c['name']} ({c['symbol']})" for c in coins] == [r["label"] for r in sorted(table, key=lambda r: r["place"])]
 
 
-def test_large_markets_go_on_in_further_documents(spark, sf001, tmp_path):
+def test_a_market_of_any_size_is_one_document(spark, tmp_path):
+    """The coins are made up."""
     from quotestream.plans import market
     from quotestream.sources import snapshots
 
-    placed = market.latest_snapshot(spark, sf001).limit(25).selectExpr("row_number() over (order by cryptocurrency_id) as place", "*")
-    market.write_snapshot_document(placed, str(tmp_path / "documents"), coins=10)
-    documents = snapshots.read_snapshot_documents(spark, str(tmp_path / "documents")).collect()
-    assert sorted((d["snapshot_id"], len(d["coins"])) for d in documents) == [(0, 10), (1, 10), (2, 5)]
+    coins = spark.range(12_000).selectExpr(
+        "cast(id + 1 as int) as place", "concat('Coin \"', id, '\"') as name", "cast(id as string) as symbol", "cast(id as double) as price",
+        *(f"cast(null as double) as {c}" for c in ("market_cap", "market_cap_rank", "total_volume", "high_24h", "low_24h", "price_change_percentage_24h", "market_cap_change_percentage_24h")),
+        "'2026-01-31 00:00:00' as last_updated",
+    )
+    market.write_snapshot_document(coins.repartition(7), str(tmp_path / "document"))
+    (document,) = snapshots.read_snapshot_documents(spark, str(tmp_path / "document")).collect()
+    assert [c["price"] for c in document["coins"]] == list(range(12_000)) and document["coins"][5]["name"] == 'Coin "5"'
+    market.write_snapshot_document(coins.limit(0), str(tmp_path / "empty"))
+    assert snapshots.read_snapshot_documents(spark, str(tmp_path / "empty")).first()["coins"] == []
 
 
 def test_a_second_result_replaces_the_first_and_leaves_other_files(spark, tmp_path):
