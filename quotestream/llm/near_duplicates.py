@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quotestream.llm import words
 from quotestream.llm.components import connected_components, local_components
-from quotestream.llm.row_numbers import ROW, numbered
+from quotestream.llm.row_numbers import ROW, numbered, restored, set_aside, stored
 
 BANDS, ROWS = 24, 4
 #: Signature values compared before each decision to drop or keep a pair.
@@ -255,7 +255,8 @@ def _grouped(rows: DataFrame, percent: int, shingle_words: int) -> DataFrame:
         lambda batches: _maybe_linked(batches, threshold), "a long, b long"
     )
     families = connected_components(maybe)
-    members = _meet(families, "component").select("group", "node")
+    # Few documents have a family: only their texts should travel.
+    members = stored(_meet(families, "component").select("group", "node"))
     with_text = members.join(texts.withColumnRenamed(ROW, "node"), "node").select("group", "node", "text")
     links = _by_group(with_text).mapInArrow(lambda batches: _linked(batches, shingle_words, percent), "a long, b long")
     joined = connected_components(links)
@@ -271,9 +272,9 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows with a null doc_id are in no group. Of rows with the same doc_id and text, one stays.
     """
-    rows = numbered(docs)
+    rows = numbered(set_aside(docs))
     copies = _grouped(rows, percent, 5).where(f"{ROW} != first.{ROW}").select(ROW)
     # Rows that no group takes in: only here can the same doc_id and text still come again.
     bare = rows.where(F.col("doc_id").isNull() | ~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))
     again = bare.select(ROW).join(bare.groupBy("doc_id", "text").agg(F.min(ROW).alias(ROW)), ROW, "left_anti")
-    return rows.join(copies.union(again), ROW, "left_anti").select(*docs.columns)
+    return restored(rows.join(stored(copies.union(again)), ROW, "left_anti"), docs.schema)

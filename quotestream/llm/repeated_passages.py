@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.llm import words
-from quotestream.llm.row_numbers import ROW, numbered
+from quotestream.llm.row_numbers import ROW, numbered, restored, set_aside, stored
 
 ANCHOR_WORDS = 8
 #: An anchor with over this share of a sample's retained suffixes is dealt passage by passage.
@@ -210,6 +210,7 @@ def without_repeats(docs: DataFrame, passage: int = 50) -> DataFrame:
 
     Every row is cut by its own spans, also where rows share a doc_id or have none.
     """
-    rows = numbered(docs)
-    cuts = _spans(rows, passage).where("later").groupBy(ROW).agg(F.collect_list(F.struct("first_word", "end_word")).alias("_cuts"))
-    return rows.join(cuts, ROW, "left").select(*docs.columns, "_cuts").mapInArrow(_cut, docs.schema)
+    rows = numbered(set_aside(docs))
+    cuts = _spans(rows, passage).where("later").groupBy(ROW).agg(F.collect_list(F.struct("first_word", "end_word")).alias("cuts"))
+    once = rows.join(stored(cuts), ROW, "left").drop(ROW)
+    return restored(once.mapInArrow(_cut, once.drop("cuts").schema), docs.schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotestream.session import work_dir
 
@@ -20,3 +21,27 @@ def numbered(docs: DataFrame) -> DataFrame:
     rows = docs.withColumn(ROW, F.monotonically_increasing_id())
     rows.write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read again, so that Spark knows their size.
+
+    In a join with a large table it then sends them to all tasks if they are small enough, and the
+    large table stays where it is.
+    """
+    folder = work_dir(rows.sparkSession, "stored-rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and all other columns in one, so that no name clashes with those used in between."""
+    others = [docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(*(others or [F.lit(None).cast("int").alias("none")])).alias("others"))
+
+
+def restored(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns that :func:`set_aside` took, as they were."""
+    return rows.select(
+        *(F.col(c) if c in ("doc_id", "text") else F.col(f"others.c{i}").alias(c) for i, c in enumerate(schema.names))
+    )

@@ -18,7 +18,7 @@ from quotestream.llm.repeated_passages import repeated_passages, without_repeats
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = {i: i + 32 for i in range(65, 91)}
-SCHEMA = "doc_id long, text string, cuts string, component_id string"  # the last two clash with names used inside
+SCHEMA = "doc_id long, text string, cuts string, _row string"  # the last two clash with names used inside
 
 
 def corpus(seed=5, n=60):
@@ -76,8 +76,9 @@ def test_groups_equal_all_pairs(docs, rows, monkeypatch, block):
 
 
 def test_kept_documents_have_all_their_columns(docs):
-    kept = N.without_near_duplicates(docs)
-    assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+    for kept in (N.without_near_duplicates(docs), without_repeats(docs)):
+        assert kept.schema == docs.schema and {(r["cuts"], r["_row"]) for r in kept.collect()} == {("x", None)}
+    assert 0 < N.without_near_duplicates(docs).count() < docs.count()
 
 
 def test_repeats_equal_all_windows(docs, rows):
