@@ -14,6 +14,7 @@ encodes the same parts in each batch; its ids are compared with the agenda's.
 from __future__ import annotations
 
 import functools
+import heapq
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +28,9 @@ from quotestream.llm.piece_cache import PieceCache
 
 SPACE = "▁"
 _NONE = np.int64(2**62)
+_GONE = -(2**62)
+#: Pieces of more characters are merged one by one, in n log n steps; the arrays take a round for each merge.
+LONG_PIECE = 500
 
 
 class MergeVocabulary:
@@ -61,6 +65,8 @@ class MergeVocabulary:
                     merges[(left << 32) | right] = i
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[k] for k in self.pairs.tolist()], np.int64)
+        self.merges = merges
+        self.rank_of = rank
         self.rank = rank[self.merged] if len(merges) else np.zeros(0, np.int64)
         self.extra = np.array([*(ord(c) for c, i in symbols.items() if i >= lib.vocab_size()), 0], np.int64)
         self.bytes = np.array([lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
@@ -75,6 +81,8 @@ class MergeVocabulary:
 
     def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces, one after the other, and how many each has."""
+        long = [i for i, piece in enumerate(pieces) if len(piece) > LONG_PIECE]
+        whole, pieces = pieces, ["" if len(piece) > LONG_PIECE else piece for piece in pieces] if long else pieces
         char = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32).astype(np.int64)
         size = np.fromiter(map(len, pieces), np.int64, len(pieces))
         owner = np.repeat(np.arange(len(pieces)), size)
@@ -104,6 +112,9 @@ class MergeVocabulary:
             at = np.flatnonzero(changed)
             rank[at], merged[at] = self.agenda(symbol[at], np.append(symbol, -1)[at + 1])
             rank[at[last[at]]] = _NONE
+        for i in long:
+            done_symbol.append(self._merge_long(whole[i]))
+            done_owner.append(np.full(len(done_symbol[-1]), i))
         owner, symbol = np.concatenate([[], *done_owner]).astype(np.int64), np.concatenate([[], *done_symbol]).astype(np.int64)
         order = np.argsort(owner, kind="stable")
         owner, symbol = owner[order], symbol[order]
@@ -112,6 +123,35 @@ class MergeVocabulary:
             owner, symbol = self._spelled(owner, symbol, np.flatnonzero(strange))
         return symbol, np.bincount(owner, minlength=len(pieces))
 
+    def _merge_long(self, piece: str) -> np.ndarray:
+        """Symbols of one piece of any length, its agenda in a heap and its symbols linked to their neighbours."""
+        char = np.frombuffer(piece.encode("utf-32-le"), np.uint32).astype(np.int64)
+        symbol = self.of_char[char]
+        symbol = np.where(symbol < 0, -1 - char, symbol).tolist()
+        before, behind = list(range(-1, len(symbol) - 1)), [*range(1, len(symbol)), -1]
+        agenda: list[tuple[int, int, int, int]] = []
+
+        def look_up(i: int, j: int) -> None:
+            if i >= 0 and j >= 0 and symbol[i] >= 0 and symbol[j] >= 0:
+                merged = self.merges.get((symbol[i] << 32) | symbol[j])
+                if merged is not None:
+                    heapq.heappush(agenda, (int(self.rank_of[merged]), i, symbol[i], symbol[j]))
+
+        for i, j in enumerate(behind):
+            look_up(i, j)
+        while agenda:
+            _, i, left, right = heapq.heappop(agenda)
+            j = behind[i]
+            if symbol[i] != left or j < 0 or symbol[j] != right:
+                continue  # one of the two has been merged since
+            symbol[i], symbol[j] = self.merges[(left << 32) | right], _GONE
+            behind[i] = behind[j]
+            if behind[j] >= 0:
+                before[behind[j]] = i
+            look_up(before[i], i)
+            look_up(i, behind[i])
+        return np.array([s for s in symbol if s != _GONE], np.int64)
+
     def _spelled(self, owner: np.ndarray, symbol: np.ndarray, strange: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Write characters outside the vocabulary as byte pieces, or each as the unknown id."""
         char = symbol[strange]

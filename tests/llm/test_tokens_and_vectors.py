@@ -41,6 +41,21 @@ def test_pieces_equal_the_library(docs, texts):
         assert row["n_tokens"] == len(ids)
 
 
+def test_a_word_of_many_letters_equals_the_library(spark):
+    """Made-up words without a place to cut them, one of them between others."""
+    import random
+
+    import sentencepiece
+
+    draw = random.Random(3)
+    words = ["".join(draw.choice(letters) for _ in range(n)) for letters, n in (("abcdefghijklmnopqrstuvwxyz", 120_000), ("aé😀z1日本", 3000), ("ab", 700))]
+    rows = [(0, words[0]), (1, f"one {words[1]} two {words[2]}"), (2, words[2])]
+    model = tokenizer_file("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    for row in encode_and_decode(spark.createDataFrame(rows, "doc_id long, text string"), model).collect():
+        assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode(rows[row["doc_id"]][1], add_bos=True, add_eos=True)
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     with open(tokenizer_file("word_bpe_49k.json"), "rb") as file:
