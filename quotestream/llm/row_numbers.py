@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,16 +28,37 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the shared folder and read again, so that Spark knows their size.
-
-    In a join with a large table it then sends them to all tasks if they are small enough, and the
-    large table stays where it is.
-    """
+    """``rows`` written to the shared folder and read again, so that no later step computes them anew."""
     folder = work_dir(rows.sparkSession, "stored-rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+#: Bits of the filter that :func:`maybe_in` sends to all tasks: 4 MB, whatever the size of the tables.
+_FILTER_BITS = 25
+
+
+def maybe_in(few: DataFrame, number: str = ROW) -> Callable[[str], Column]:
+    """A condition on row numbers that holds for all of those in ``few`` and for few others.
+
+    Rows that fail it need no join with ``few``, so their texts stay where they are. With very many
+    numbers the filter fills up and lets more rows through; results never depend on it.
+    """
+    place = F.xxhash64(number).bitwiseAND(F.lit(2**_FILTER_BITS - 1))
+    parts = few.groupBy(F.floor(place / 2**15).alias("part")).agg(F.bitmap_construct_agg((place % 2**15).cast("long")).alias("bits"))
+    bits = np.zeros((2 ** (_FILTER_BITS - 15), 2**12), np.uint8)
+    for part, found in parts.collect():  # 1024 parts of 4 kB at most
+        bits[part] = np.frombuffer(found, np.uint8)
+    bits = bits.ravel()
+
+    @F.pandas_udf("boolean")
+    def is_set(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return lambda column: is_set(F.xxhash64(column).bitwiseAND(F.lit(2**_FILTER_BITS - 1)))
+
+
 def set_aside(docs: DataFrame) -> DataFrame:
     """doc_id, text, and all other columns in one, so that no name clashes with those used in between."""
     others = [docs[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]

@@ -89,8 +89,8 @@ class MergeVocabulary:
         symbol = self.of_char[char]
         symbol = np.where(symbol < 0, -1 - char, symbol)  # unknown: the character itself, below 0
         done_owner, done_symbol = [], []
-        last = np.append(owner[1:] != owner[:-1], True)
-        rank, merged = self.agenda(symbol, np.append(symbol[1:], -1))
+        last = np.append(owner[1:] != owner[:-1], True)[: len(owner)]
+        rank, merged = self.agenda(symbol, np.append(symbol, -1)[1:])
         rank[last] = _NONE
         while len(symbol):
             # The best of each piece's agenda: smallest rank, then place.
