@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quotestream.llm import words
 from quotestream.llm.components import connected_components, local_components
-from quotestream.llm.row_numbers import ROW, maybe_in, numbered, restored, set_aside, stored
+from quotestream.llm.row_numbers import ROW, numbered, restored, set_aside, stored, with_maybe
 
 BANDS, ROWS = 24, 4
 #: Signature values compared before each decision to drop or keep a pair.
@@ -257,7 +257,7 @@ def _grouped(rows: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     families = connected_components(maybe)
     # Few documents have a family: only their texts should travel.
     members = stored(_meet(families, "component").select("group", "node"))
-    in_family = texts.where(maybe_in(members, "node")(ROW)).withColumnRenamed(ROW, "node")
+    in_family = with_maybe(texts, members, "node").where("maybe").withColumnRenamed(ROW, "node")
     with_text = members.join(in_family, "node").select("group", "node", "text")
     links = _by_group(with_text).mapInArrow(lambda batches: _linked(batches, shingle_words, percent), "a long, b long")
     joined = connected_components(links)
@@ -279,5 +279,6 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     bare = rows.where(F.col("doc_id").isNull() | ~F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False)))
     again = bare.select(ROW).join(bare.groupBy("doc_id", "text").agg(F.min(ROW).alias(ROW)), ROW, "left_anti")
     gone = stored(copies.union(again))
-    maybe = maybe_in(gone)(ROW)
-    return restored(rows.where(~maybe).union(rows.where(maybe).join(gone, ROW, "left_anti").select(*rows.columns)), docs.schema)
+    marked = with_maybe(rows, gone)
+    met = marked.where("maybe").join(gone, ROW, "left_anti").select(*marked.columns)
+    return restored(marked.where("not maybe").union(met), docs.schema)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.llm import words
-from quotestream.llm.row_numbers import ROW, maybe_in, numbered, restored, set_aside, stored
+from quotestream.llm.row_numbers import ROW, numbered, restored, set_aside, stored, with_maybe
 
 ANCHOR_WORDS = 8
 #: An anchor with over this share of a sample's retained suffixes is dealt passage by passage.
@@ -213,7 +213,7 @@ def without_repeats(docs: DataFrame, passage: int = 50) -> DataFrame:
     rows = numbered(set_aside(docs))
     cuts = _spans(rows, passage).where("later").groupBy(ROW).agg(F.collect_list(F.struct("first_word", "end_word")).alias("cuts"))
     cuts = stored(cuts)
-    maybe = maybe_in(cuts)(ROW)
-    whole = rows.where(~maybe).drop(ROW)
-    once = rows.where(maybe).join(cuts, ROW, "left").drop(ROW)
+    marked = with_maybe(rows, cuts)
+    whole = marked.where("not maybe").drop(ROW, "maybe")
+    once = marked.where("maybe").join(cuts, ROW, "left").drop(ROW, "maybe")
     return restored(whole.union(once.mapInArrow(_cut, whole.schema)), docs.schema)

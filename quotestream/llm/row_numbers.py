@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,29 +30,31 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-#: Bits of the filter that :func:`maybe_in` sends to all tasks: 4 MB, whatever the size of the tables.
-_FILTER_BITS = 25
+#: Bits of the filter in :func:`with_maybe`: 4 MB, whatever the size of the tables.
+_FILTER_BITS, _PART_BITS = 25, 15
 
 
-def maybe_in(few: DataFrame, number: str = ROW) -> Callable[[str], Column]:
-    """A condition on row numbers that holds for all of those in ``few`` and for few others.
+def with_maybe(rows: DataFrame, few: DataFrame, number: str = ROW) -> DataFrame:
+    """``rows`` with a column ``maybe``, true for all rows whose number is in ``few`` and for few others.
 
-    Rows that fail it need no join with ``few``, so their texts stay where they are. With very many
+    Rows without it need no join with ``few``, so their texts stay where they are. With very many
     numbers the filter fills up and lets more rows through; results never depend on it.
     """
-    place = F.xxhash64(number).bitwiseAND(F.lit(2**_FILTER_BITS - 1))
-    parts = few.groupBy(F.floor(place / 2**15).alias("part")).agg(F.bitmap_construct_agg((place % 2**15).cast("long")).alias("bits"))
-    bits = np.zeros((2 ** (_FILTER_BITS - 15), 2**12), np.uint8)
-    for part, found in parts.collect():  # 1024 parts of 4 kB at most
-        bits[part] = np.frombuffer(found, np.uint8)
-    bits = bits.ravel()
-
-    @F.pandas_udf("boolean")
-    def is_set(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-    return lambda column: is_set(F.xxhash64(column).bitwiseAND(F.lit(2**_FILTER_BITS - 1)))
+
+    def place(column: str) -> Column:
+        return F.xxhash64(column).bitwiseAND(F.lit(2**_FILTER_BITS - 1))
+
+    def part(column: str) -> Column:
+        return F.shiftright(place(column), _PART_BITS).alias("part")
+
+    within = place(number).bitwiseAND(F.lit(2**_PART_BITS - 1))
+    bits = few.groupBy(part(number)).agg(F.bitmap_construct_agg(within).alias("bits"))
+    at = place(ROW).bitwiseAND(F.lit(2**_PART_BITS - 1))
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    is_set = F.getbit(byte, at.bitwiseAND(F.lit(7)).cast("int")) == 1
+    # 1024 rows of 4 kB at most.
+    found = rows.withColumn("part", part(ROW)).join(F.broadcast(bits), "part", "left")
+    return found.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias("maybe"))
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
