@@ -1,31 +1,32 @@
 """Score texts by context-tree weighting over bytes.
 
 Each byte is eight binary decisions. For every decision and every context of 0 to
-``DEPTH`` bytes before it, the corpus gives two counts and with them a
-Krichevsky-Trofimov estimate. A context's weighted probability is the even mix
-of its own estimate and the product of its longer contexts' weighted ones; a
-text's score follows from all depths at once, each weighted by how well it has
-explained the corpus.
-
-The model is a table of runs of DEPTH + 1 bytes, as large as the corpus asks for.
-It is never sent anywhere whole: texts are dealt into blocks, each block asks for
-its distinct words and byte runs, and gets the answers from joins on these keys.
+seven bytes before it, the corpus gives two counts and with them a
+Krichevsky-Trofimov estimate; a text's score mixes all depths, each weighted by
+how well it has explained the corpus (:mod:`quotestream.llm.byte_tree`).
+
+The model is a table of byte runs, as large as the corpus asks for, and never sent
+anywhere whole. Texts are stored in blocks. Each block sends its distinct words and
+runs, with counts, to the parts of the model that they belong to, one compressed row
+for each part, and gets their values back the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.llm import words
-from quotestream.llm.key_table import KeyTable
+from quotestream.llm.byte_tree import DEPTH, NEAR, log_chances, summed, top_nodes, upper_nodes
 from quotestream.session import work_dir
 
-DEPTH = 6
-#: Text that a task scores at once, about.
-BLOCK_BYTES = 24 << 20
+#: Text that a task handles at once, about, and text for each part of the model.
+BLOCK_BYTES, PART_BYTES = 16 << 20, 8 << 20
 #: Stands before and behind each text; no UTF-8 text holds it.
 _EDGE = 0xFF
 _END_WORD = np.uint64(1)  # the end of a text as a token
@@ -41,9 +42,9 @@ def byte_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     text = np.full(len(data) + DEPTH * (len(size) + 1), _EDGE, np.uint8)
     begin = at[:-1] + DEPTH * np.arange(1, len(size) + 1)
     text[words.repeat_ranges(begin, size)] = words.LOWER[data]
-    runs = np.zeros(len(text) - DEPTH, np.int64)
+    runs = np.zeros(len(text) - DEPTH, np.uint64)
     for back in [*range(1, DEPTH + 1), 0]:
-        runs <<= 8
+        runs <<= np.uint64(8)
         runs |= text[DEPTH - back : len(text) - back]
     return runs[words.repeat_ranges(begin - DEPTH, size + 1)], at + np.arange(len(at))
 
@@ -51,163 +52,161 @@ def byte_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text and its end."""
     hashes, at = words.words(texts, words.NOT_BLANK)
-    return np.insert(hashes, at[1:], _END_WORD).view(np.int64), at + np.arange(len(at))
+    return np.insert(hashes, at[1:], _END_WORD), at + np.arange(len(at))
 
 
-def _asked(key: tuple, block: pa.Table) -> pa.Table:
-    """The distinct words and byte runs of one block and how often its texts for learning have them."""
-    found: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {WORD: [], RUN: []}
-    texts, learned = block["text"].combine_chunks(), ~block["held_out"].to_numpy()
-    for i, j in words.pieces(words.text_bytes(texts)[1]):
-        for kind, (keys, at) in ((WORD, _tokens(texts[i:j])), (RUN, byte_runs(*words.text_bytes(texts[i:j])))):
-            counts = np.repeat(learned[i:j], np.diff(at))
-            taught, n = np.unique(keys[counts], return_counts=True)
-            other = np.setdiff1d(keys[~counts], taught)
-            found[kind].append((np.concatenate([taught, other]), np.concatenate([n, np.zeros(len(other), np.int64)])))
-    tables = []
-    for kind, parts in found.items():
-        keys, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+def _keys(kind: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return _tokens(texts) if kind == WORD else byte_runs(*words.text_bytes(texts))
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress numbers of 8 or 4 bytes, all first bytes together, then all second ones, and so on."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, n: int, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(dtype).ravel()
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(packed: bytes, n: int) -> np.ndarray:
+    return np.cumsum(unpack(packed, n, np.uint64), dtype=np.uint64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join texts to blocks of about BLOCK_BYTES, one compressed value each."""
+    waiting, size = [], 0
+
+    def block() -> pa.RecordBatch:
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for batch in waiting:
+                stream.write_batch(batch)
+        return pa.RecordBatch.from_arrays([pa.array([out.getvalue().to_pybytes()], pa.binary())], ["texts"])
+
+    for batch in words.small_batches(batches, BLOCK_BYTES // 4):
+        waiting.append(batch)
+        size += batch.num_rows + len(words.text_bytes(batch["text"])[0])
+        if size >= BLOCK_BYTES:
+            yield block()
+            waiting, size = [], 0
+    if waiting:
+        yield block()
+
+
+def _read_block(packed: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks()
+
+
+def _distinct(texts: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words or byte runs of these texts in order, and how often each comes."""
+    parts = [_keys(kind, texts[i:j])[0] for i, j in words.pieces(words.text_bytes(texts)[1])]
+    keys = np.concatenate([np.zeros(0, np.uint64), *parts])
+    del parts
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.diff(np.append(first, len(keys)))
+
+
+def _asked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """For each block and part of the model: the distinct keys, and their counts in the texts to learn from."""
+    for batch in batches:
+        for block, packed in zip(batch["block"].to_pylist(), batch["texts"], strict=True):
+            table = _read_block(packed)
+            for kind in (WORD, RUN):
+                taught, n = _distinct(table.filter(pa.compute.invert(table["held_out"]))["text"].combine_chunks(), kind)
+                other, none = _distinct(table.filter(table["held_out"])["text"].combine_chunks(), kind)
+                keys, n = summed(np.concatenate([taught, other]), np.concatenate([n, none * 0]))
+                # All runs with the same NEAR bytes before them belong to one part.
+                near = keys if kind == WORD else keys >> np.uint64(8 * (DEPTH + 1 - NEAR))
+                part = (words.mix(near) % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+                rows = [order[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.RecordBatch.from_pydict({
+                    "kind": pa.array([kind] * len(rows), pa.int8()),
+                    "part": pa.array([int(part[r[0]]) for r in rows], pa.int64()),
+                    "block": pa.array([block] * len(rows), pa.int64()),
+                    "n": pa.array([len(r) for r in rows], pa.int64()),
+                    "keys": pa.array([_pack_sorted(keys[r]) for r in rows], pa.binary()),
+                    "counts": pa.array([pack(n[r]) for r in rows], pa.binary()),
+                })
+            del table, taught, other, keys, n, near, part, order, rows
+            words.release_memory()
+
+
+def _merged(asked: list[dict]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The keys that each block asks one part for; all of them with their counts in the corpus."""
+    keys = [_unpack_sorted(r["keys"], r["n"]) for r in asked]
+    counts = [unpack(r["counts"], r["n"], np.int64) for r in asked]
+    return keys, *summed(np.concatenate(keys), np.concatenate(counts))
+
+
+def _known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for asked in batch["asked"]:
+            counts = _merged(asked.as_py())[2]
+            yield pa.RecordBatch.from_pydict({"total": [int(counts.sum())], "distinct": [int((counts > 0).sum())]})
+
+
+def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for asked in batch["asked"]:
+            node, *sums = top_nodes(*_merged(asked.as_py())[1:])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node, *sums)], ["node", "zeros", "ones", "longer"])
+
+
+def _answers(batches: Iterator[pa.RecordBatch], upper: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """To each block the values of its keys: counts of words, log10 chances of byte runs."""
+    for batch in batches:
+        for kind, asked in zip(batch["kind"].to_pylist(), batch["asked"].to_pylist(), strict=True):
+            wanted, keys, counts = _merged(asked)
+            # Seven digits are enough of a chance.
+            values = counts if kind == WORD else log_chances(keys, counts, upper).astype(np.float32)
+            yield pa.RecordBatch.from_pydict({
+                "block": pa.array([r["block"] for r in asked], pa.int64()),
+                "kind": pa.array([kind] * len(asked), pa.int8()),
+                "n": pa.array([r["n"] for r in asked], pa.int64()),
+                "keys": pa.array([r["keys"] for r in asked], pa.binary()),
+                "values": pa.array([pack(values[np.searchsorted(keys, w)]) for w in wanted], pa.binary()),
+            })
+
+
+def _look_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
+    """The value of each key; sorted first, as neighbours are then found near each other."""
+    order = np.argsort(keys)
+    found = np.empty(len(keys), known[1].dtype)
+    found[order] = known[1][np.searchsorted(known[0], keys[order])]
+    return found
+
+
+def _scored(block: pa.Table, answers: pa.Table, total: int, distinct: int) -> pa.Table:
+    table, known = _read_block(block["texts"][0]), {}
+    for kind, dtype in ((WORD, np.int64), (RUN, np.float32)):
+        rows = answers.filter(pa.compute.equal(answers["kind"], kind)).select(["n", "keys", "values"]).to_pylist()
+        keys = np.concatenate([_unpack_sorted(r["keys"], r["n"]) for r in rows])
+        values = np.concatenate([unpack(r["values"], r["n"], dtype) for r in rows])
         order = np.argsort(keys)
-        keys, n = keys[order], n[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        distinct, n = keys[first], np.add.reduceat(n, first)
-        tables.append(pa.table({"block": pa.array(np.full(len(n), key[0].as_py(), np.int32)), "kind": pa.array(np.full(len(n), kind, np.int8)), "key": distinct, "n": n}))
-    del found, parts, keys, order, first
-    words.release_memory()
-    return pa.concat_tables(tables)
-
-
-def log_gamma(x: np.ndarray) -> np.ndarray:
-    """Logarithm of the gamma function for x > 0, by Stirling's series eight steps on."""
-    product = np.ones_like(x)
-    for step in range(8):
-        product = product * (x + step)
-    y = x + 8
-    series = 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
-    return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + series - np.log(product)
-
-
-def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov log probability of a sequence with these counts."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
-
-
-class Level:
-    """All binary decisions in contexts of one length: counts, and the weight of their own estimate."""
-
-    def __init__(self, nodes: np.ndarray, bits: np.ndarray, counts: np.ndarray):
-        self.nodes, self.of = np.unique(nodes, return_inverse=True)
-        self.ones = np.bincount(self.of, counts * bits, len(self.nodes))
-        self.zeros = np.bincount(self.of, counts * (1 - bits), len(self.nodes))
-
-    def weigh(self, longer: np.ndarray | None) -> np.ndarray:
-        """Log of the weighted probability, from that of all longer contexts together."""
-        own = log_estimate(self.zeros, self.ones)
-        weighted = own if longer is None else np.logaddexp(own, longer) - np.log(2)
-        self.own_weight = np.ones(len(own)) if longer is None else np.exp(own - np.log(2) - weighted)
-        return weighted
-
-    def chance(self, bits: np.ndarray) -> np.ndarray:
-        counts = np.where(bits == 1, self.ones[self.of], self.zeros[self.of])
-        return (counts + 0.5) / (self.ones + self.zeros + 1.0)[self.of]
-
-
-def _decisions(runs: np.ndarray, counts: np.ndarray, lengths: range) -> tuple[np.ndarray, dict[int, Level]]:
-    """The eight decisions of each run and the levels for contexts of ``lengths`` bytes."""
-    byte = runs & 255
-    place = np.arange(8)[:, None]
-    bits = ((byte >> (7 - place)) & 1).ravel()
-    so_far = ((1 << place) | (byte >> (8 - place))).ravel()
-    context = np.tile(runs >> 8, 8)
-    tiled = np.tile(counts, 8)
-    return bits, {d: Level(((context >> (8 * (DEPTH - d))) << 8) | so_far, bits, tiled) for d in lengths}
-
-
-def _deep_levels(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, dict[int, Level], np.ndarray]:
-    bits, levels = _decisions(runs, counts, range(2, DEPTH + 1))
-    weighted = None
-    for d in range(DEPTH, 1, -1):
-        level = levels[d]
-        if weighted is not None:
-            parent = np.searchsorted(level.nodes, ((levels[d + 1].nodes >> 16) << 8) | (levels[d + 1].nodes & 255))
-            weighted = np.bincount(parent, weighted, len(level.nodes))
-        weighted = level.weigh(weighted)
-    return bits, levels, weighted
-
-
-def _summary(key: tuple, table: pa.Table) -> pa.Table:
-    """For all runs with the same two nearest bytes: counts and weighted probability of each decision."""
-    _, levels, weighted = _deep_levels(table["key"].to_numpy(), table["n"].to_numpy())
-    top = levels[2]
-    return pa.table({"node": top.nodes, "zeros": top.zeros, "ones": top.ones, "weighted": weighted})
-
-
-def _log_chances(table: pa.Table, upper: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]) -> pa.Table:
-    runs = table["key"].to_numpy()
-    bits, levels, _ = _deep_levels(runs, table["n"].to_numpy())
-    chance = levels[DEPTH].chance(bits)
-    for d in range(DEPTH - 1, 1, -1):
-        weight = levels[d].own_weight[levels[d].of]
-        chance = weight * levels[d].chance(bits) + (1 - weight) * chance
-    byte, place = runs & 255, np.arange(8)[:, None]
-    so_far = ((1 << place) | (byte >> (8 - place))).ravel()
-    for d in (1, 0):
-        nodes, zeros, ones, own_weight = upper[d]
-        node = np.searchsorted(nodes, ((np.tile(runs >> 8, 8) >> (8 * (DEPTH - d))) << 8) | so_far)
-        counts = np.where(bits == 1, ones[node], zeros[node])
-        own = (counts + 0.5) / (zeros[node] + ones[node] + 1.0)
-        chance = own_weight[node] * own + (1 - own_weight[node]) * chance
-    # Seven digits are enough of each, and shorter numbers pack better.
-    return pa.table({"key": runs, "value": np.log10(chance).reshape(8, -1).sum(0).astype(np.float32).astype(np.float64)})
-
-
-def _upper_levels(summary: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Decisions in contexts of one byte and of none: 65,536 at most."""
-    node, zeros, ones, weighted = (summary[c].to_numpy() for c in ("node", "zeros", "ones", "weighted"))
-    out = {}
-    for d in (1, 0):
-        nodes, of = np.unique(((node >> 16) << 8) | (node & 255), return_inverse=True)
-        zeros, ones, longer = (np.bincount(of, x, len(nodes)) for x in (zeros, ones, weighted))
-        own = log_estimate(zeros, ones)
-        weighted = np.logaddexp(own, longer) - np.log(2)
-        out[d] = nodes, zeros, ones, np.exp(own - np.log(2) - weighted)
-        node = nodes
-    return out
-
-
-def run_scores(runs: DataFrame) -> DataFrame:
-    """key and value, the log10 chance of its last byte, for a table of all byte runs (key, n).
-
-    Runs meet by their two nearest bytes, at most 65,536 groups of at most 256**5 runs each.
-    """
-    near = runs.withColumn("near", F.shiftright("key", 8 * (DEPTH - 1)))
-    summary = near.groupBy("near").applyInArrow(_summary, "node long, zeros double, ones double, weighted double")
-    # Up to here by decision and two bytes; what leaves the cluster is summed to one byte.
-    one = F.shiftright("node", 16).alias("context"), F.col("node").bitwiseAND(F.lit(255)).alias("decision")
-    sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "weighted")]
-    small = summary.groupBy(*one).agg(*sums).select((F.shiftleft("context", 16) + F.col("decision")).alias("node"), "zeros", "ones", "weighted")
-    upper = _upper_levels(small.toArrow())
-    return near.groupBy("near").applyInArrow(lambda _, t: _log_chances(t, upper), "key long, value double")
-
-
-def _scored(_, block: pa.Table, answers: pa.Table, total: int, distinct: int) -> pa.Table:
-    texts = block["text"].combine_chunks()
-    kind, key, value = (answers[c].to_numpy() for c in ("kind", "key", "value"))
-    known = {k: KeyTable(key[kind == k], value[kind == k]) for k in (WORD, RUN)}
-    out = []
+        known[kind] = keys[order], values[order]
+    texts, out = table["text"].combine_chunks(), []
     for i, j in words.pieces(words.text_bytes(texts)[1]):
         token, at = _tokens(texts[i:j])
-        count = known[WORD][token]
+        count = _look_up(known[WORD], token)
         base = np.add.reduceat(np.log10((count + 1) / (total + distinct + 1)), at[:-1])
-        run, run_at = byte_runs(*words.text_bytes(texts[i:j]))
-        score = np.add.reduceat(known[RUN][run], run_at[:-1])
         n_known = np.add.reduceat((count > 0).astype(np.int64), at[:-1])
+        run, run_at = byte_runs(*words.text_bytes(texts[i:j]))
+        score = np.add.reduceat(_look_up(known[RUN], run).astype(np.float64), run_at[:-1])
         out.append((np.diff(at), n_known, base, score, -score / np.log10(2) / np.diff(run_at)))
-    del known, kind, key, value
+    del known, rows, keys, values, order
     words.release_memory()
     columns = [np.concatenate(x) for x in zip(*out, strict=True)]
     names = ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")
-    return pa.table({"doc_id": block["doc_id"], "held_out": block["held_out"], **dict(zip(names, columns, strict=True))})
+    return pa.table({"doc_id": table["doc_id"], "held_out": table["held_out"], **dict(zip(names, columns, strict=True))})
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -222,29 +221,30 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     A null text counts as empty: its end alone. A null condition counts as learned.
     Without any text to learn from, every decision is even. Words are told apart by 64-bit hashes.
     """
-    spark = docs.sparkSession
+    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "text-scores")
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
     )
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    spread = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
-    blocks = texts.withColumn("block", F.pmod(spread, F.lit(-(-size // BLOCK_BYTES) or 1)).cast("int"))
-    folder = work_dir(spark, "text-scores")
-    asked = blocks.groupBy("block").applyInArrow(_asked, "block int, kind tinyint, key long, n long")
-    asked.write.option("compression", "zstd").parquet(f"{folder}/asked")
-    asked = spark.read.parquet(f"{folder}/asked")
-    counts = asked.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-    counts.write.option("compression", "zstd").parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    known = counts.where(f"kind = {WORD}").agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    total, distinct = known[0] or 0, known[1]
-    scores = run_scores(counts.where(f"kind = {RUN}").select("key", "n"))
-    words_known = counts.where(f"kind = {WORD}").select(F.col("kind"), "key", F.col("n").cast("double").alias("value"))
-    values = words_known.union(scores.select(F.lit(RUN).cast("tinyint").alias("kind"), "key", "value"))
-    answers = asked.select("block", "kind", "key").join(values, ["kind", "key"])
+    # Written once, so that a block is the same whenever a task reads it.
+    texts.mapInArrow(_blocks, "texts binary").select(F.monotonically_increasing_id().alias("block"), "texts").write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    parts = -(-size // PART_BYTES) or 1
+    asked = blocks.mapInArrow(lambda b: _asked(b, parts), "kind tinyint, part long, block long, n long, keys binary, counts binary")
+    by_part = asked.groupBy("kind", "part").agg(F.collect_list(F.struct("block", "n", "keys", "counts")).alias("asked"))
+    by_part.write.parquet(f"{folder}/parts")
+    model = spark.read.parquet(f"{folder}/parts")
+
+    known = model.where(F.col("kind") == WORD).select("asked").mapInArrow(_known_words, "total long, distinct long")
+    total, distinct = (x or 0 for x in known.agg(F.sum("total"), F.sum("distinct")).first())
+    tops = model.where(F.col("kind") == RUN).select("asked").mapInArrow(_tops, "node long, zeros double, ones double, longer double")
+    # One row for each decision after two bytes: 2**24 at most, whatever the corpus.
+    top = tops.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toArrow()
+    upper = upper_nodes(*(top[c].to_numpy() for c in ("node", "zeros", "ones", "longer")))
+    answers = model.mapInArrow(lambda b: _answers(b, upper), "block long, kind tinyint, n long, keys binary, values binary")
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda key, block, answers: _scored(key, block, answers, total, distinct),
+        lambda block, answers: _scored(block, answers, total, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double",
     )
     return scored.select(

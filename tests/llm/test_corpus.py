@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from quotestream.llm import byte_tree, context_tree
 from quotestream.llm import near_duplicates as N
 from quotestream.llm.context_tree import score_texts
 from quotestream.llm.decontamination import benchmark_hits, hit_words, without_leaks
@@ -171,9 +172,53 @@ def test_base_scores_equal_counting_and_bytes_are_predicted(docs, rows):
     assert held_out and all(0 < r["bits_per_byte"] < 4 for r in held_out)
 
 
-def test_scores_heed_line_breaks_and_the_sixth_byte_back(spark):
-    learned = ["a-----1", "b-----2", "one\ntwo"] * 20
-    asked = ["a-----1", "a-----2", "one\ntwo", "one two"]
+def weighted_tree(learned, asked, depth):
+    """The log10 chance of each asked text, node by node as context-tree weighting is defined."""
+    def decisions(text):
+        data = b"\xff" * depth + text.translate(LOWER).encode() + b"\xff"
+        for i in range(depth, len(data)):
+            for bit in range(8):
+                yield data[i - depth : i][::-1], (bit, data[i] >> (8 - bit)), data[i] >> (7 - bit) & 1
+
+    seen, below = {}, {}
+    for text, n in [*((t, 1) for t in learned), *((t, 0) for t in asked)]:
+        for context, settled, bit in decisions(text):
+            for d in range(depth + 1):
+                seen.setdefault((context[:d], settled), [0, 0])[bit] += n
+                if d:
+                    below.setdefault((context[: d - 1], settled), set()).add((context[:d], settled))
+    weighted, share = {}, {}
+    for node in sorted(seen, key=lambda x: -len(x[0])):
+        zeros, ones = seen[node]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        longer = sum(weighted[x] for x in below[node]) if len(node[0]) < depth else own
+        most = max(own, longer)
+        weighted[node] = most + math.log((math.exp(own - most) + math.exp(longer - most)) / 2)
+        share[node] = math.exp(own - weighted[node]) / 2 if len(node[0]) < depth else 1.0
+    for text in asked:
+        score = 0.0
+        for context, settled, bit in decisions(text):
+            chance, left = 0.0, 1.0
+            for d in range(depth + 1):
+                node = context[:d], settled
+                chance += left * share[node] * (seen[node][bit] + 0.5) / (sum(seen[node]) + 1)
+                left *= 1 - share[node]
+            score += math.log10(chance)
+        yield score
+
+
+def test_scores_equal_a_weighted_tree_built_node_by_node(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "PART_BYTES", 500)  # several parts of the model
+    texts = [t or "" for t in ["", "The cat sat.", "the cat\nsat", "été 日本", None, "zzz" * 30] * 2 + ["A cat sat on the mat. "] * 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = sorted(context_tree.score_texts(docs, F.col("doc_id") < 4).collect())
+    expected = list(weighted_tree(texts[4:], texts, byte_tree.DEPTH))
+    assert [r["score"] for r in found] == pytest.approx(expected, rel=1e-5)
+
+
+def test_scores_heed_line_breaks_and_the_seventh_byte_back(spark):
+    learned = ["a------1", "b------2", "one\ntwo"] * 20
+    asked = ["a------1", "a------2", "one\ntwo", "one two"]
     docs = spark.createDataFrame(list(enumerate([*asked, *learned])), "doc_id long, text string")
     score = {r["doc_id"]: r["score"] for r in score_texts(docs, F.col("doc_id") < len(asked)).collect()}
     assert score[0] > score[1] + 0.5 and score[2] > score[3] + 0.5
