@@ -84,7 +84,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def block() -> pa.RecordBatch:
         out = pa.BufferOutputStream()
-        with pa.ipc.new_stream(out, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        with pa.ipc.new_stream(out, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as stream:
             for batch in waiting:
                 stream.write_batch(batch)
         return pa.RecordBatch.from_arrays([pa.array([out.getvalue().to_pybytes()], pa.binary())], ["texts"])
@@ -103,40 +103,58 @@ def _read_block(packed: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks()
 
 
-def _distinct(texts: pa.Array, kind: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words or byte runs of these texts in order, and how often each comes."""
-    parts = [_keys(kind, texts[i:j])[0] for i, j in words.pieces(words.text_bytes(texts)[1])]
-    keys = np.concatenate([np.zeros(0, np.uint64), *parts])
-    del parts
-    keys.sort()
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each comes."""
+    keys = np.sort(keys)
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
+def _distinct(kind: int, texts: pa.Array, learned: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """The distinct words or byte runs of one block in order; with ``learned``, also their counts in those rows."""
+    found = []
+    for i, j in words.pieces(words.text_bytes(texts)[1]):
+        keys, at = _keys(kind, texts[i:j])
+        if learned is None:
+            found.append((_counted(keys)[0],))
+        else:
+            use = np.repeat(learned[i:j], np.diff(at))
+            other = _counted(keys[~use])[0]
+            found += [_counted(keys[use]), (other, np.zeros(len(other), np.int64))]
+    columns = [np.concatenate(x) for x in zip(*found, strict=True)]
+    del found
+    return (_counted(columns[0])[0], None) if learned is None else summed(*columns)
+
+
+def _by_part(kind: int, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deal sorted keys to the parts of the model: their new order, and number and first place of each part in it."""
+    # All runs with the same NEAR bytes before them belong together.
+    near = keys.copy() if kind == WORD else keys >> (8 * (DEPTH + 1 - NEAR))
+    part = (words.mix(near) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    first = np.flatnonzero(np.diff(part[order], prepend=-1))
+    return order, part[order[first]], first
+
+
 def _asked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """For each block and part of the model: the distinct keys, and their counts in the texts to learn from."""
     for batch in batches:
         for block, packed in zip(batch["block"].to_pylist(), batch["texts"], strict=True):
             table = _read_block(packed)
+            texts, learned = table["text"].combine_chunks(), ~table["held_out"].to_numpy()
             for kind in (WORD, RUN):
-                taught, n = _distinct(table.filter(pa.compute.invert(table["held_out"]))["text"].combine_chunks(), kind)
-                other, none = _distinct(table.filter(table["held_out"])["text"].combine_chunks(), kind)
-                keys, n = summed(np.concatenate([taught, other]), np.concatenate([n, none * 0]))
-                # All runs with the same NEAR bytes before them belong to one part.
-                near = keys if kind == WORD else keys >> np.uint64(8 * (DEPTH + 1 - NEAR))
-                part = (words.mix(near) % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(part, kind="stable")
-                cuts = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
-                rows = [order[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+                keys, n = _distinct(kind, texts, learned)
+                order, part, first = _by_part(kind, keys, parts)
+                rows = np.split(order, first[1:])
                 yield pa.RecordBatch.from_pydict({
                     "kind": pa.array([kind] * len(rows), pa.int8()),
-                    "part": pa.array([int(part[r[0]]) for r in rows], pa.int64()),
+                    "part": pa.array(part),
                     "block": pa.array([block] * len(rows), pa.int64()),
                     "n": pa.array([len(r) for r in rows], pa.int64()),
                     "keys": pa.array([_pack_sorted(keys[r]) for r in rows], pa.binary()),
                     "counts": pa.array([pack(n[r]) for r in rows], pa.binary()),
                 })
-            del table, taught, other, keys, n, near, part, order, rows
+            del table, texts, keys, n, order, rows
             words.release_memory()
 
 
@@ -159,22 +177,30 @@ def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for asked in batch["asked"]:
             node, *sums = top_nodes(*_merged(asked.as_py())[1:])
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node, *sums)], ["node", "zeros", "ones", "longer"])
+        words.release_memory()
+
+
+def _short(values: np.ndarray) -> np.ndarray:
+    """Round to 17 significant bits (an error of 8 in a million at most), which pack better."""
+    return ((values.astype(np.float32).view(np.uint32) + np.uint32(64)) & ~np.uint32(127)).view(np.float32)
 
 
 def _answers(batches: Iterator[pa.RecordBatch], upper: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
-    """To each block the values of its keys: counts of words, log10 chances of byte runs."""
+    """To each block the values of its keys in their order: counts of words, log10 chances of byte runs."""
     for batch in batches:
-        for kind, asked in zip(batch["kind"].to_pylist(), batch["asked"].to_pylist(), strict=True):
+        for kind, part, asked in zip(batch["kind"].to_pylist(), batch["part"].to_pylist(), batch["asked"], strict=True):
+            asked = asked.as_py()
             wanted, keys, counts = _merged(asked)
-            # Seven digits are enough of a chance.
-            values = counts if kind == WORD else log_chances(keys, counts, upper).astype(np.float32)
+            values = counts if kind == WORD else _short(log_chances(keys, counts, upper))
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([r["block"] for r in asked], pa.int64()),
                 "kind": pa.array([kind] * len(asked), pa.int8()),
+                "part": pa.array([part] * len(asked), pa.int64()),
                 "n": pa.array([r["n"] for r in asked], pa.int64()),
-                "keys": pa.array([r["keys"] for r in asked], pa.binary()),
                 "values": pa.array([pack(values[np.searchsorted(keys, w)]) for w in wanted], pa.binary()),
             })
+            del asked, wanted, keys, counts, values
+        words.release_memory()
 
 
 def _look_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
@@ -185,14 +211,22 @@ def _look_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarr
     return found
 
 
-def _scored(block: pa.Table, answers: pa.Table, total: int, distinct: int) -> pa.Table:
-    table, known = _read_block(block["texts"][0]), {}
-    for kind, dtype in ((WORD, np.int64), (RUN, np.float32)):
-        rows = answers.filter(pa.compute.equal(answers["kind"], kind)).select(["n", "keys", "values"]).to_pylist()
-        keys = np.concatenate([_unpack_sorted(r["keys"], r["n"]) for r in rows])
-        values = np.concatenate([unpack(r["values"], r["n"], dtype) for r in rows])
-        order = np.argsort(keys)
-        known[kind] = keys[order], values[order]
+def _received(kind: int, texts: pa.Array, answers: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that a block asked for, and their values."""
+    keys, _ = _distinct(kind, texts)
+    order, part, first = _by_part(kind, keys, parts)
+    values = np.empty(len(keys), np.float32 if kind == RUN else np.int64)
+    answers = answers.filter(pa.compute.equal(answers["kind"], kind)).sort_by("part")
+    if answers["part"].to_pylist() != part.tolist():
+        raise ValueError("a block's answers are not from the parts that it asked")
+    for place, n, packed in zip(first, answers["n"].to_pylist(), answers["values"], strict=True):
+        values[order[place : place + n]] = unpack(packed.as_py(), n, values.dtype)
+    return keys, values
+
+
+def _scored(block: pa.Table, answers: pa.Table, parts: int, total: int, distinct: int) -> pa.Table:
+    table = _read_block(block["texts"][0])
+    known = {kind: _received(kind, table["text"].combine_chunks(), answers, parts) for kind in (WORD, RUN)}
     texts, out = table["text"].combine_chunks(), []
     for i, j in words.pieces(words.text_bytes(texts)[1]):
         token, at = _tokens(texts[i:j])
@@ -202,7 +236,7 @@ def _scored(block: pa.Table, answers: pa.Table, total: int, distinct: int) -> pa
         run, run_at = byte_runs(*words.text_bytes(texts[i:j]))
         score = np.add.reduceat(_look_up(known[RUN], run).astype(np.float64), run_at[:-1])
         out.append((np.diff(at), n_known, base, score, -score / np.log10(2) / np.diff(run_at)))
-    del known, rows, keys, values, order
+    del known
     words.release_memory()
     columns = [np.concatenate(x) for x in zip(*out, strict=True)]
     names = ("n_tokens", "n_known", "base_score", "score", "bits_per_byte")
@@ -242,9 +276,9 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     # One row for each decision after two bytes: 2**24 at most, whatever the corpus.
     top = tops.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "longer"))).toArrow()
     upper = upper_nodes(*(top[c].to_numpy() for c in ("node", "zeros", "ones", "longer")))
-    answers = model.mapInArrow(lambda b: _answers(b, upper), "block long, kind tinyint, n long, keys binary, values binary")
+    answers = model.mapInArrow(lambda b: _answers(b, upper), "block long, kind tinyint, part long, n long, values binary")
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answers: _scored(block, answers, total, distinct),
+        lambda block, answers: _scored(block, answers, parts, total, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, bits_per_byte double",
     )
     return scored.select(
