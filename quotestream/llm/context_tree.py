@@ -26,7 +26,7 @@ from quotestream.llm.byte_tree import DEPTH, NEAR, log_chances, summed, top_node
 from quotestream.session import work_dir
 
 #: Text that a task handles at once, about, and text for each part of the model.
-BLOCK_BYTES, PART_BYTES = 16 << 20, 8 << 20
+BLOCK_BYTES, PART_BYTES = 12 << 20, 8 << 20
 #: Stands before and behind each text; no UTF-8 text holds it.
 _EDGE = 0xFF
 _END_WORD = np.uint64(1)  # the end of a text as a token
@@ -103,27 +103,18 @@ def _read_block(packed: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks()
 
 
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and how often each comes."""
-    keys = np.sort(keys)
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.diff(np.append(first, len(keys)))
-
-
-def _distinct(kind: int, texts: pa.Array, learned: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-    """The distinct words or byte runs of one block in order; with ``learned``, also their counts in those rows."""
-    found = []
-    for i, j in words.pieces(words.text_bytes(texts)[1]):
-        keys, at = _keys(kind, texts[i:j])
-        if learned is None:
-            found.append((_counted(keys)[0],))
-        else:
-            use = np.repeat(learned[i:j], np.diff(at))
-            other = _counted(keys[~use])[0]
-            found += [_counted(keys[use]), (other, np.zeros(len(other), np.int64))]
-    columns = [np.concatenate(x) for x in zip(*found, strict=True)]
-    del found
-    return (_counted(columns[0])[0], None) if learned is None else summed(*columns)
+def _distinct(kind: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words or byte runs of these texts in order, and how often each comes."""
+    data, at = words.text_bytes(texts)
+    keys, used = np.empty(len(data) + len(texts), np.uint64), 0  # at most one for each byte and each end
+    for i, j in words.pieces(at, words.PIECE_BYTES // 2):
+        found = _keys(kind, texts[i:j])[0]
+        keys[used : used + len(found)] = found
+        used += len(found)
+    keys = keys[:used]
+    keys.sort()
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if used else np.zeros(0, np.int64)
+    return keys[first], np.diff(first, append=used)
 
 
 def _by_part(kind: int, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,9 +132,10 @@ def _asked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
     for batch in batches:
         for block, packed in zip(batch["block"].to_pylist(), batch["texts"], strict=True):
             table = _read_block(packed)
-            texts, learned = table["text"].combine_chunks(), ~table["held_out"].to_numpy()
+            taught, other = (table.filter(x)["text"].combine_chunks() for x in (pa.compute.invert(table["held_out"]), table["held_out"]))
             for kind in (WORD, RUN):
-                keys, n = _distinct(kind, texts, learned)
+                (keys, n), (more, _) = _distinct(kind, taught), _distinct(kind, other)
+                keys, n = summed(np.concatenate([keys, more]), np.append(n, np.zeros(len(more), np.int64)))
                 order, part, first = _by_part(kind, keys, parts)
                 rows = np.split(order, first[1:])
                 yield pa.RecordBatch.from_pydict({
@@ -154,7 +146,7 @@ def _asked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
                     "keys": pa.array([_pack_sorted(keys[r]) for r in rows], pa.binary()),
                     "counts": pa.array([pack(n[r]) for r in rows], pa.binary()),
                 })
-            del table, texts, keys, n, order, rows
+            del table, taught, other, keys, n, more, order, rows
             words.release_memory()
 
 
