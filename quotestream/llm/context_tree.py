@@ -219,8 +219,9 @@ def _received(kind: int, texts: pa.Array, answers: pa.Table, parts: int) -> tupl
 def _scored(block: pa.Table, answers: pa.Table, parts: int, total: int, distinct: int) -> pa.Table:
     table = _read_block(block["texts"][0])
     known = {kind: _received(kind, table["text"].combine_chunks(), answers, parts) for kind in (WORD, RUN)}
+    words.release_memory()
     texts, out = table["text"].combine_chunks(), []
-    for i, j in words.pieces(words.text_bytes(texts)[1]):
+    for i, j in words.pieces(words.text_bytes(texts)[1], words.PIECE_BYTES // 2):
         token, at = _tokens(texts[i:j])
         count = _look_up(known[WORD], token)
         base = np.add.reduceat(np.log10((count + 1) / (total + distinct + 1)), at[:-1])
