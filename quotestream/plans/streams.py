@@ -12,6 +12,7 @@ from quotestream.operators import changelog as C
 from quotestream.plans import averages
 from quotestream.operators import reports as R
 from quotestream.plans.warehouse import export_history
+from quotestream.schemas import APPENDED_HISTORY
 from quotestream.sources import tables
 from quotestream.streaming.averages import AveragesService
 from quotestream.streaming.feed import LiveFeed, message_stream
@@ -87,7 +88,7 @@ def ingest_polls_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     history = store.read("history")
     if history is None:
-        return spark.createDataFrame([], "poll_id BIGINT, pos INT, id BIGINT").limit(0)
+        return spark.createDataFrame([], APPENDED_HISTORY)
     return history
 
 

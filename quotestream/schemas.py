@@ -84,6 +84,13 @@ HISTORY_COLUMNS = (
     "timestamp",
 )
 
+# History rows as the poll ingest appends them: the poll and place each comes from, then the columns above.
+APPENDED_HISTORY = """
+poll_id BIGINT, pos INT, id BIGINT, cryptocurrency_id BIGINT, price DECIMAL(18,2), market_cap BIGINT,
+market_cap_rank INT, total_volume BIGINT, high_24h DECIMAL(18,2), low_24h DECIMAL(18,2),
+price_change_percentage_24h DECIMAL(10,5), market_cap_change_percentage_24h DECIMAL(10,5), timestamp TIMESTAMP_NTZ
+"""
+
 
 # Fields of one snapshot coin, in document order.
 QUOTE_FIELDS = (

@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from quotestream.plans.warehouse import IngestStore, ingest_polls_into
+from quotestream.plans.streams import ingest_polls_stream
+from quotestream.plans.warehouse import IngestStore, ingest_polls, ingest_polls_into
 from quotestream.schemas import QUOTES_TOPIC
 from quotestream.sources import tables
 from quotestream.sources.topics import read_topic
@@ -86,3 +87,12 @@ def test_stream_in_batches_with_a_restart_matches_the_batch_job(spark, sf001):
         store = run_poll_ingest(spark, poll_stream(spark, landing), dim, hist, root)
     assert rows(store.read("history")) == expected
     assert store.read("assets").count() == IngestStore(spark, root).read("assets").count()
+
+
+def test_a_stream_without_polls_has_the_columns_of_the_batch_job(spark, sf0001, tmp_path):
+    for name in ("coin_polls", "cryptocurrencies", "price_history"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        (table.limit(0) if name == "coin_polls" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    nothing = ingest_polls_stream(spark, str(tmp_path))
+    assert nothing.isEmpty()
+    assert nothing.dtypes == ingest_polls(spark, sf0001).dtypes
