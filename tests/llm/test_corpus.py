@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quotestream.llm import byte_tree, context_tree
+from quotestream.llm import byte_tree, components, context_tree
 from quotestream.llm import near_duplicates as N
 from quotestream.llm.context_tree import score_texts
 from quotestream.llm.decontamination import benchmark_hits, hit_words, without_leaks
@@ -76,6 +76,21 @@ def test_groups_equal_all_pairs(docs, rows, monkeypatch, block):
     assert len(set(component.values())) < len(sets) - 5
 
 
+def test_components_equal_a_walk_and_few_links_are_left_of_a_dense_group(spark):
+    draw = random.Random(3)
+    dense = [(draw.randrange(100), draw.randrange(100)) for _ in range(3000)]
+    chain = [(i, i + 1) for i in range(200, 260)]
+    links = dense + chain + [(300, 300), (400, 150), (150, 400)]
+    label = {x: x for link in links if link[0] != link[1] for x in link}
+    for _ in label:
+        for a, b in links:
+            if a != b:
+                label[a] = label[b] = min(label[a], label[b])
+    assert {tuple(r) for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()} == set(label.items())
+    merged = spark.createDataFrame([(x, min([x, *(sum(link) - x for link in dense if x in link)])) for x in range(100)], "node long, component long")
+    assert components.links_between(spark.createDataFrame(dense, "a long, b long"), merged).count() < 100
+
+
 def test_kept_documents_have_all_their_columns(docs):
     for kept in (N.without_near_duplicates(docs), without_repeats(docs)):
         assert kept.schema == docs.schema and {(r["cuts"], r["_row"]) for r in kept.collect()} == {("x", None)}
