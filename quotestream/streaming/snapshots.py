@@ -47,7 +47,7 @@ def snapshot_stream(spark: SparkSession, folder: str, name_glob: str | None = No
 
 def run_latest_update(spark: SparkSession, documents: DataFrame, work: str, every: str | None = None) -> DataFrame:
     """Keep the high-water mark over a document stream; returns every emitted value by batch."""
-    session.prepare_streaming(spark)
+    session.prepare_streaming(spark, work)
     marks = latest_update(with_document_time(documents.select("snapshot_id", "last_updated")))
 
     def record(batch: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,7 @@ Coins and prices below are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -176,3 +177,43 @@ def test_report_sink_records_empty_batches(spark, caplog):
     assert any("emitted no rows" in m for m in caplog.messages)
     rows = {(r["batch_id"], r["cryptocurrency_id"]): r["price"] for r in service.report_rows().collect()}
     assert rows == {(0, 1): "$10.00", (0, 2): "$5.00", (2, 1): "$15.00"}
+
+
+def count_calls(monkeypatch, where, name):
+    calls, plain = [], getattr(where, name)
+    monkeypatch.setattr(where, name, lambda df: (calls.append(df.isStreaming), plain(df))[1])
+    return calls
+
+
+def test_messages_are_encoded_by_the_stream_not_anew_for_each_batch(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="topic-")
+    landing = os.path.join(work, "landing")
+    land(spark, landing, 0, [tick(1, 1, "10.00"), tick(2, 2, "5.00")])
+    land(spark, landing, 1, [tick(3, 1, "20.00")])
+    calls = count_calls(monkeypatch, M, "encode_averages")
+    service = AveragesService(spark, landing, os.path.join(work, "service"), files_per_batch=1)
+    service.run(every=None, sinks=("topic",))
+    assert calls == [True]
+    sent = sorted((r["batch"], r["key"], json.loads(r["value"])["avg_price"]) for r in service.topic_records().collect())
+    assert sent == [(0, "1", 10.0), (0, "2", 5.0), (1, "1", 15.0)]
+
+
+def test_local_checkpoints_have_one_checksum_and_go_on_from_usual_ones(spark):
+    from quotestream.session import LOCAL_CHECKPOINTS
+
+    work = tempfile.mkdtemp(prefix="checkpoint-")
+    landing = os.path.join(work, "landing")
+    service = AveragesService(spark, landing, os.path.join(work, "service"), files_per_batch=1)
+    for name in LOCAL_CHECKPOINTS:
+        spark.conf.unset(name)
+    usual = "org.apache.spark.sql.execution.streaming.checkpointing.FileContextBasedCheckpointFileManager"
+    spark.conf.set("spark.sql.streaming.checkpointFileManagerClass", usual)
+    land(spark, landing, 0, [tick(1, 1, "10.00")])
+    service.run(every=None, sinks=("changelog",))
+    assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass") == usual
+    spark.conf.unset("spark.sql.streaming.checkpointFileManagerClass")
+    land(spark, landing, 1, [tick(2, 1, "20.00")])
+    service.run(every=None, sinks=("changelog",))
+    state = {name for _, _, names in os.walk(service.path("_checkpoints", "changelog", "state")) for name in names}
+    assert {"1.changelog.crc", "2.changelog", ".2.changelog.crc"} <= state and "2.changelog.crc" not in state
+    assert sorted((r["batch_id"], r["avg_price"]) for r in service.changelog().collect()) == [(0, 10.0), (1, 15.0)]
