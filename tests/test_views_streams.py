@@ -217,3 +217,18 @@ def test_local_checkpoints_have_one_checksum_and_go_on_from_usual_ones(spark):
     state = {name for _, _, names in os.walk(service.path("_checkpoints", "changelog", "state")) for name in names}
     assert {"1.changelog.crc", "2.changelog", ".2.changelog.crc"} <= state and "2.changelog.crc" not in state
     assert sorted((r["batch_id"], r["avg_price"]) for r in service.changelog().collect()) == [(0, 10.0), (1, 15.0)]
+
+
+def test_reports_are_formatted_by_the_stream_not_anew_for_each_batch(spark, monkeypatch):
+    from quotestream.streaming import averages
+
+    work = tempfile.mkdtemp(prefix="report-")
+    landing = os.path.join(work, "landing")
+    land(spark, landing, 0, [tick(1, 1, "10.00"), tick(2, 2, "5.00")])
+    land(spark, landing, 1, [tick(3, 1, "20.00")])
+    calls = count_calls(monkeypatch, averages, "report_rows")
+    service = AveragesService(spark, landing, os.path.join(work, "service"), files_per_batch=1)
+    service.run(every=None, sinks=("report",))
+    assert calls == [True]
+    rows = sorted((r["batch_id"], r["cryptocurrency_id"], r["n_assets"], r["price"]) for r in service.report_rows().collect())
+    assert rows == [(0, 1, 2, "$10.00"), (0, 2, 2, "$5.00"), (1, 1, 1, "$15.00")]
