@@ -13,8 +13,12 @@ worked out apart from each other; :func:`upper_nodes` joins them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
+from quotestream.llm.words import pieces
+
 DEPTH = 7
 #: Contexts of this length and more lie in one part of the tree.
 NEAR = 3
@@ -55,6 +59,13 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first)
 
 
+def near_ranges(runs: np.ndarray, limit: int = 1 << 18) -> Iterator[tuple[int, int]]:
+    """Cut sorted runs between contexts of NEAR bytes, to ranges of about ``limit`` runs or one such context."""
+    near = runs >> (8 * (DEPTH + 1 - NEAR))
+    at = np.append(np.flatnonzero(np.append(True, near[1:] != near[:-1])), len(runs))
+    return ((int(at[i]), int(at[j])) for i, j in pieces(at, limit))
+
+
 def _shorter(runs: np.ndarray) -> np.ndarray:
     """Drop the farthest byte of each context; works on nodes too."""
     return (runs >> 16 << 8) | (runs & 255)

@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotestream.llm import words
-from quotestream.llm.byte_tree import DEPTH, NEAR, log_chances, summed, top_nodes, upper_nodes
+from quotestream.llm.byte_tree import DEPTH, NEAR, log_chances, near_ranges, summed, top_nodes, upper_nodes
 from quotestream.session import work_dir
 
 #: Text that a task handles at once, about, and text for each part of the model.
 BLOCK_BYTES, PART_BYTES = 12 << 20, 8 << 20
+#: A block's words and runs are sorted and counted in so many shares, one after the other, to need less memory.
+SHARES = 16
 #: Stands before and behind each text; no UTF-8 text holds it.
 _EDGE = 0xFF
 _END_WORD = np.uint64(1)  # the end of a text as a token
@@ -103,28 +105,52 @@ def _read_block(packed: pa.Scalar) -> pa.Table:
     return pa.ipc.open_stream(packed.as_buffer()).read_all().combine_chunks()
 
 
+def _part(kind: int, keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model that each key belongs to."""
+    # All runs with the same NEAR bytes before them belong together.
+    near = keys if kind == WORD else keys >> (8 * (DEPTH + 1 - NEAR))
+    return (words.mix(near) % np.uint64(parts)).astype(np.int64)
+
+
 def _distinct(kind: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct words or byte runs of these texts in order, and how often each comes."""
     data, at = words.text_bytes(texts)
     keys, used = np.empty(len(data) + len(texts), np.uint64), 0  # at most one for each byte and each end
-    for i, j in words.pieces(at, words.PIECE_BYTES // 2):
+    for i, j in words.pieces(at, words.PIECE_BYTES // 8):
         found = _keys(kind, texts[i:j])[0]
         keys[used : used + len(found)] = found
         used += len(found)
     keys = keys[:used]
     keys.sort()
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if used else np.zeros(0, np.int64)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[first], np.diff(first, append=used)
 
 
-def _by_part(kind: int, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal sorted keys to the parts of the model: their new order, and number and first place of each part in it."""
-    # All runs with the same NEAR bytes before them belong together.
-    near = keys.copy() if kind == WORD else keys >> (8 * (DEPTH + 1 - NEAR))
-    part = (words.mix(near) % np.uint64(parts)).astype(np.int64)
+def _shares(kind: int, taught: pa.Array, other: pa.Array, parts: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each share: the distinct words or byte runs of all these texts in order, and how often each comes in ``taught``.
+
+    A part of the model lies in one share.
+    """
+    dealt = [[(np.zeros(0, np.uint64), np.zeros(0, np.int64))] for _ in range(SHARES)]
+    for texts, weight in ((taught, 1), (other, 0)):
+        for i, j in words.pieces(words.text_bytes(texts)[1], words.PIECE_BYTES):
+            keys, n = _distinct(kind, texts[i:j])
+            number = (_part(kind, keys, parts) % SHARES).astype(np.uint8)
+            order, ends = np.argsort(number, kind="stable"), np.cumsum(np.bincount(number, minlength=SHARES))
+            for share, places in zip(dealt, np.split(order, ends[:-1]), strict=True):
+                share.append((keys[places], (weight * n[places]).astype(np.uint32)))
+    for share in dealt:
+        keys, n = (np.concatenate(x) for x in zip(*share, strict=True))
+        share.clear()
+        yield summed(keys, n)
+
+
+def _by_part(kind: int, keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The parts of the model that sorted keys belong to, and the places of each one's keys."""
+    part = _part(kind, keys, parts)
     order = np.argsort(part, kind="stable")
     first = np.flatnonzero(np.diff(part[order], prepend=-1))
-    return order, part[order[first]], first
+    return part[order[first]], np.split(order, first)[1:]
 
 
 def _asked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
@@ -133,20 +159,20 @@ def _asked(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordB
         for block, packed in zip(batch["block"].to_pylist(), batch["texts"], strict=True):
             table = _read_block(packed)
             taught, other = (table.filter(x)["text"].combine_chunks() for x in (pa.compute.invert(table["held_out"]), table["held_out"]))
+            del table
+            words.release_memory()
             for kind in (WORD, RUN):
-                (keys, n), (more, _) = _distinct(kind, taught), _distinct(kind, other)
-                keys, n = summed(np.concatenate([keys, more]), np.append(n, np.zeros(len(more), np.int64)))
-                order, part, first = _by_part(kind, keys, parts)
-                rows = np.split(order, first[1:])
-                yield pa.RecordBatch.from_pydict({
-                    "kind": pa.array([kind] * len(rows), pa.int8()),
-                    "part": pa.array(part),
-                    "block": pa.array([block] * len(rows), pa.int64()),
-                    "n": pa.array([len(r) for r in rows], pa.int64()),
-                    "keys": pa.array([_pack_sorted(keys[r]) for r in rows], pa.binary()),
-                    "counts": pa.array([pack(n[r]) for r in rows], pa.binary()),
-                })
-            del table, taught, other, keys, n, more, order, rows
+                for keys, n in _shares(kind, taught, other, parts):
+                    part, rows = _by_part(kind, keys, parts)
+                    yield pa.RecordBatch.from_pydict({
+                        "kind": pa.array([kind] * len(rows), pa.int8()),
+                        "part": pa.array(part),
+                        "block": pa.array([block] * len(rows), pa.int64()),
+                        "n": pa.array([len(r) for r in rows], pa.int64()),
+                        "keys": pa.array([_pack_sorted(keys[r]) for r in rows], pa.binary()),
+                        "counts": pa.array([pack(n[r]) for r in rows], pa.binary()),
+                    })
+            del taught, other, keys, n, rows
             words.release_memory()
 
 
@@ -167,8 +193,9 @@ def _known_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for asked in batch["asked"]:
-            node, *sums = top_nodes(*_merged(asked.as_py())[1:])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (node, *sums)], ["node", "zeros", "ones", "longer"])
+            _, keys, counts = _merged(asked.as_py())
+            for i, j in near_ranges(keys):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in top_nodes(keys[i:j], counts[i:j])], ["node", "zeros", "ones", "longer"])
         words.release_memory()
 
 
@@ -183,7 +210,9 @@ def _answers(batches: Iterator[pa.RecordBatch], upper: tuple[np.ndarray, ...]) -
         for kind, part, asked in zip(batch["kind"].to_pylist(), batch["part"].to_pylist(), batch["asked"], strict=True):
             asked = asked.as_py()
             wanted, keys, counts = _merged(asked)
-            values = counts if kind == WORD else _short(log_chances(keys, counts, upper))
+            values = counts
+            if kind == RUN:
+                values = np.concatenate([_short(log_chances(keys[i:j], counts[i:j], upper)) for i, j in near_ranges(keys)])
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([r["block"] for r in asked], pa.int64()),
                 "kind": pa.array([kind] * len(asked), pa.int8()),
@@ -196,31 +225,37 @@ def _answers(batches: Iterator[pa.RecordBatch], upper: tuple[np.ndarray, ...]) -
 
 
 def _look_up(known: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> np.ndarray:
-    """The value of each key; sorted first, as neighbours are then found near each other."""
+    """The value of each key; sorted first, as neighbours are then found near each other, and equal ones at once."""
     order = np.argsort(keys)
+    keys = keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])
     found = np.empty(len(keys), known[1].dtype)
-    found[order] = known[1][np.searchsorted(known[0], keys[order])]
+    found[order] = known[1][np.searchsorted(known[0], keys[new])][np.cumsum(new) - 1]
     return found
 
 
 def _received(kind: int, texts: pa.Array, answers: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that a block asked for, and their values."""
-    keys, _ = _distinct(kind, texts)
-    order, part, first = _by_part(kind, keys, parts)
-    values = np.empty(len(keys), np.float32 if kind == RUN else np.int64)
+    """The keys that a block asked for in order, and their values."""
+    keys = np.concatenate([_distinct(kind, texts[i:j])[0] for i, j in words.pieces(words.text_bytes(texts)[1], words.PIECE_BYTES)])
+    keys.sort()
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    part, rows = _by_part(kind, keys, parts)
     answers = answers.filter(pa.compute.equal(answers["kind"], kind)).sort_by("part")
     if answers["part"].to_pylist() != part.tolist():
         raise ValueError("a block's answers are not from the parts that it asked")
-    for place, n, packed in zip(first, answers["n"].to_pylist(), answers["values"], strict=True):
-        values[order[place : place + n]] = unpack(packed.as_py(), n, values.dtype)
+    values = np.empty(len(keys), np.float32 if kind == RUN else np.int64)
+    for places, packed in zip(rows, answers["values"], strict=True):
+        values[places] = unpack(packed.as_py(), len(places), values.dtype)
     return keys, values
 
 
 def _scored(block: pa.Table, answers: pa.Table, parts: int, total: int, distinct: int) -> pa.Table:
     table = _read_block(block["texts"][0])
-    known = {kind: _received(kind, table["text"].combine_chunks(), answers, parts) for kind in (WORD, RUN)}
-    words.release_memory()
     texts, out = table["text"].combine_chunks(), []
+    table = table.drop_columns("text")
+    words.release_memory()
+    known = {kind: _received(kind, texts, answers, parts) for kind in (WORD, RUN)}
+    words.release_memory()
     for i, j in words.pieces(words.text_bytes(texts)[1], words.PIECE_BYTES // 2):
         token, at = _tokens(texts[i:j])
         count = _look_up(known[WORD], token)

@@ -5,8 +5,11 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -239,6 +242,21 @@ def test_scores_heed_line_breaks_and_the_seventh_byte_back(spark):
     assert score[0] > score[1] + 0.5 and score[2] > score[3] + 0.5
 
 
+def test_blocks_of_texts_need_little_memory_beside_them(monkeypatch):
+    monkeypatch.setattr(context_tree.words, "PIECE_BYTES", 1 << 16)
+    letters = np.random.default_rng(1).choice(np.frombuffer(b"abcdefgh \n", np.uint8), (2000, 1000))  # made up for the test
+    texts = pa.table({"doc_id": range(2000), "text": [bytes(x).decode() for x in letters], "held_out": [i % 7 == 2 for i in range(2000)]})
+    blocks = [b["texts"][0].as_py() for b in context_tree._blocks(iter(texts.to_batches()))]
+    batch = pa.RecordBatch.from_pydict({"block": range(len(blocks)), "texts": blocks})
+    tracemalloc.start()
+    try:
+        asked = sum(b.num_rows for b in context_tree._asked(iter([batch]), 64))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert asked > 64 and peak < 20 * letters.size
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert N.near_duplicates(none).isEmpty()
